@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # day/month/year hour:minute; day, month and hour with one or two digits,
 # minutes with two, year with four digits or two (meaning 2000 + yy).
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2}) (\d{1,2}):(\d{2})$"
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/(\d{4}|\d{2}) \d{1,2}:\d{2}$"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -13,15 +13,21 @@ def parse_day_first(text: Column) -> Column:
 
     The whole text must match, and the parts must form a real calendar date
     and time; anything else, including null and empty text, gives null.
-    Month-first text is not detected. Stays a JVM expression (no UDF).
+    Month-first text is not detected. One regex match validates the shape and
+    plain string cuts yield the five numbers; no UDF, so it stays in
+    generated code.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i).try_cast("int")
-
-    year_text = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
-    year = F.when(F.length(year_text) == 2, part(3) + 2000).otherwise(part(3))
-    stamp = F.try_make_timestamp_ntz(year, part(2), part(1), part(4), part(5), F.lit(0))
+    cut = F.substring_index
+    day = cut(text, "/", 1)
+    month = cut(cut(text, "/", 2), "/", -1)
+    year = cut(cut(text, " ", 1), "/", -1)
+    hour = cut(cut(text, " ", -1), ":", 1)
+    minute = cut(text, ":", -1)
+    y = year.try_cast("int")
+    y = F.when(F.length(year) == 2, y + 2000).otherwise(y)
+    stamp = F.try_make_timestamp_ntz(
+        y, month.try_cast("int"), day.try_cast("int"), hour.try_cast("int"), minute.try_cast("int"), F.lit(0)
+    )
     return F.when(text.rlike(DAY_FIRST_PATTERN), stamp)
 
 

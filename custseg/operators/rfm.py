@@ -130,13 +130,20 @@ def customer_monetary(lines: DataFrame) -> DataFrame:
 def customer_rfm_as_of(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """RFM as it stood at ``as_of``: only lines dated before it count.
 
-    The date filter sits below the aggregate, so nothing dated later is read
-    into it; Recency is measured from ``as_of`` itself.
+    The date condition sits inside the aggregates rather than in a filter:
+    a filter on the parsed date would be pushed below the projection and
+    parse every date a second time. Customers without a line before
+    ``as_of`` are removed after the aggregate.
     """
     moment = F.lit(as_of).cast("timestamp_ntz")
-    dated = priced_lines(lines).where(F.col(NEW_INVOICE_DATE) < moment)
-    activity = customer_activity(dated)
-    return activity.select(
+    priced = priced_lines(lines)
+    before = F.col(NEW_INVOICE_DATE) < moment
+    activity = priced.groupBy(CUSTOMER_ID).agg(
+        F.max(F.when(before, F.col(NEW_INVOICE_DATE))).alias("last_invoice_at"),
+        F.count_distinct(F.when(before, F.col(INVOICE_NO))).alias("Frequency"),
+        money_sum(F.when(before, F.col(TOTAL_PRICE))).alias("Monetary"),
+    )
+    return activity.where(F.col("last_invoice_at").isNotNull()).select(
         moment.alias("as_of"),
         CUSTOMER_ID,
         calendar_days(moment, F.col("last_invoice_at")).alias("Recency"),
@@ -150,20 +157,24 @@ def month_starts(year: int) -> list[dt.datetime]:
 
 
 def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
-    """RFM of every customer at each of ``moments`` (ascending), in one pass.
-
-    Each line falls in the bucket of the first moment after its date; a
-    snapshot is the running total over the buckets before it. Lines are
-    first reduced to (customer, bucket) and (customer, invoice) aggregates,
-    so the windows only see at most one row per customer and moment.
+    """RFM of every customer at each of ``moments``, in one pass over the lines.
+
+    Each line falls in the bucket of the first moment after its date; lines
+    with no such moment, or with an unparsed date, fall in an overflow
+    bucket that no snapshot includes. A snapshot is the running total over
+    the buckets before it. Lines are first reduced to (customer, bucket) and
+    (customer, invoice) aggregates, so the windows see at most one row per
+    customer and bucket. There is deliberately no filter on the parsed date
+    before the aggregates (see ``customer_rfm_as_of``).
     """
     moments = sorted(moments)
     n = len(moments)
-    priced = priced_lines(lines).where(F.col(NEW_INVOICE_DATE).isNotNull())
+    priced = priced_lines(lines)
+    d = F.col(NEW_INVOICE_DATE)
     bucket = F.lit(n)
     for i in reversed(range(n)):
-        bucket = F.when(F.col(NEW_INVOICE_DATE) < F.lit(moments[i]).cast("timestamp_ntz"), F.lit(i)).otherwise(bucket)
-    bucketed = priced.withColumn("bucket", bucket).where(F.col("bucket") < n)
+        bucket = F.when(d < F.lit(moments[i]).cast("timestamp_ntz"), F.lit(i)).otherwise(bucket)
+    bucketed = priced.select(CUSTOMER_ID, INVOICE_NO, d, TOTAL_PRICE, F.coalesce(bucket, F.lit(n)).alias("bucket"))
 
     money = bucketed.groupBy(CUSTOMER_ID, "bucket").agg(
         F.sum(TOTAL_PRICE).alias("money"), F.max(NEW_INVOICE_DATE).alias("last_at")
@@ -185,7 +196,8 @@ def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
         F.sum("money").over(running).alias("money"),
     )
     moment_array = F.array(*[F.lit(m).cast("timestamp_ntz") for m in moments])
-    snapshot = cumulative.withColumn("s", F.explode(F.sequence(F.col("bucket") + 1, F.col("next_bucket"))))
+    covered = F.when(F.col("bucket") < n, F.sequence(F.col("bucket") + 1, F.col("next_bucket")))
+    snapshot = cumulative.withColumn("s", F.explode(covered))
     as_of = F.element_at(moment_array, F.col("s"))
     return snapshot.select(
         as_of.alias("as_of"),

@@ -18,8 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    A large input already has many file splits and is returned unchanged; a
+    small one (a single Parquet row group, say) would otherwise run all
+    map-side work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "invoice_lines")
+    return spread(read_table(spark, data_dir, "invoice_lines"))
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
