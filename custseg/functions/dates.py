@@ -1,5 +1,7 @@
 """Parsing of the export's text invoice dates."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,12 @@ def parse_day_first(text: Column) -> Column:
 def calendar_days(later: Column, earlier: Column) -> Column:
     """Whole calendar days from ``earlier`` to ``later``; times of day ignored."""
     return F.datediff(F.to_date(later), F.to_date(earlier))
+
+
+def local_moment(value: dt.datetime) -> Column:
+    """A wall-clock moment as a ``timestamp_ntz`` literal.
+
+    Built from text, so the session time zone never shifts it (a Python
+    datetime literal would pass through an instant first).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custseg.functions.dates import local_moment
 from custseg.schema import CUSTOMER_ID
 
 LABEL = "ClusterLabel"
@@ -45,7 +46,7 @@ def merge_history(history: DataFrame, current: DataFrame, model_version: int, ru
     closed. Closed rows pass through. Merging the same labels at the same
     ``run_at`` again changes nothing.
     """
-    at = F.lit(run_at).cast("timestamp_ntz")
+    at = local_moment(run_at)
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull())
     cur = current.select(

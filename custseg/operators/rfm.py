@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custseg.functions.dates import calendar_days, parse_day_first
+from custseg.functions.dates import calendar_days, local_moment, parse_day_first
 from custseg.functions.money import line_total, money_sum
 from custseg.operators.cleaning import drop_incomplete
 from custseg.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO, QUANTITY, UNIT_PRICE
@@ -135,7 +135,7 @@ def customer_rfm_as_of(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     parse every date a second time. Customers without a line before
     ``as_of`` are removed after the aggregate.
     """
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = local_moment(as_of)
     priced = priced_lines(lines)
     before = F.col(NEW_INVOICE_DATE) < moment
     activity = priced.groupBy(CUSTOMER_ID).agg(
@@ -173,7 +173,7 @@ def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
     d = F.col(NEW_INVOICE_DATE)
     bucket = F.lit(n)
     for i in reversed(range(n)):
-        bucket = F.when(d < F.lit(moments[i]).cast("timestamp_ntz"), F.lit(i)).otherwise(bucket)
+        bucket = F.when(d < local_moment(moments[i]), F.lit(i)).otherwise(bucket)
     bucketed = priced.select(CUSTOMER_ID, INVOICE_NO, d, TOTAL_PRICE, F.coalesce(bucket, F.lit(n)).alias("bucket"))
 
     money = bucketed.groupBy(CUSTOMER_ID, "bucket").agg(
@@ -195,7 +195,7 @@ def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
         F.sum("new_invoices").over(running).alias("Frequency"),
         F.sum("money").over(running).alias("money"),
     )
-    moment_array = F.array(*[F.lit(m).cast("timestamp_ntz") for m in moments])
+    moment_array = F.array(*[local_moment(m) for m in moments])
     covered = F.when(F.col("bucket") < n, F.sequence(F.col("bucket") + 1, F.col("next_bucket")))
     snapshot = cumulative.withColumn("s", F.explode(covered))
     as_of = F.element_at(moment_array, F.col("s"))
