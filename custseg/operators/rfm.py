@@ -109,8 +109,14 @@ def rfm_from_activity(activity: DataFrame, anchor: Column | None = None) -> Data
 
 
 def customer_rfm(lines: DataFrame) -> DataFrame:
-    """The RFM table from raw invoice lines."""
-    return rfm_from_activity(customer_activity(priced_lines(lines)))
+    """The RFM table from raw invoice lines.
+
+    The anchor is a global maximum over the priced lines: one partial
+    maximum per task, with no shuffle by customer.
+    """
+    priced = priced_lines(lines)
+    anchor = latest_invoice(priced).scalar()
+    return rfm_from_activity(customer_activity(priced), anchor)
 
 
 def customer_recency(lines: DataFrame) -> DataFrame:

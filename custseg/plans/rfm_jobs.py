@@ -56,11 +56,14 @@ CUSTOMER_MONETARY_SQL = f"WITH {CUSTOMER_RFM_CTE_SQL} SELECT CustomerID, Monetar
 def build_rfm_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the RFM table (overwriting) and return it read back.
 
-    The unparsed-date count is observed during the write and logged.
+    The per-customer activity is written first (beside the table), so the
+    Recency anchor is read from that small table instead of scanning the
+    lines again. The unparsed-date count is observed during the write and
+    logged.
     """
     dated, observation = rfm.observe_unparsed(rfm.with_invoice_date(cleaning.drop_incomplete(lines)))
-    table = rfm.rfm_from_activity(rfm.customer_activity(rfm.with_line_total(dated)))
-    written = write_and_read(table, path)
+    activity = write_and_read(rfm.customer_activity(rfm.with_line_total(dated)), path.rstrip("/") + "_activity")
+    written = write_and_read(rfm.rfm_from_activity(activity), path)
     log.info("unparsed invoice dates among complete lines: %s", observation.get.get("unparsed_dates"))
     return written
 

@@ -18,17 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...] = ("CustomerID", "InvoiceNo")) -> DataFrame:
     """Give a small input at least one partition per core.
 
     A large input already has many file splits and is returned unchanged; a
     small one (a single Parquet row group, say) would otherwise run all
-    map-side work in one task.
+    map-side work in one task. Rows are hashed on (customer, invoice): the
+    placement is deterministic, so a retried task reads the same rows, a
+    customer with many invoices is still spread out, and the first stage of
+    a per-customer distinct-invoice count needs no further shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    present = [k for k in keys if k in df.columns]
+    return df.repartition(cores, *present) if present else df.repartition(cores)
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
