@@ -17,7 +17,7 @@ from custseg.operators import history, rfm, scoring, segments
 from custseg.operators.model import SegmentModel, assign_segments, latest_version_rows, load_model
 from custseg.plans.sql_common import CUSTOMER_RFM_CTE_SQL, PRICED_LINES_SQL
 from custseg.schema import CUSTOMER_ID, LINE_COLUMNS
-from custseg.sources.tables import invoice_lines, job_dir, read_table, write_and_read
+from custseg.sources.tables import invoice_lines, job_dir, materialise, read_table, write_and_read
 
 RUN_AT = dt.datetime(2024, 12, 9, 3, 0, 0)
 
@@ -48,9 +48,15 @@ SELECT model_version, cluster_label, k, trained_at,
 FROM segment_centres WHERE model_version = (SELECT max(model_version) FROM segment_centres)"""
 
 
-def scored_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SegmentModel]:
+def scored_customers(spark: SparkSession, data_dir: str, reused: bool = False) -> tuple[DataFrame, SegmentModel]:
+    """Current customers labelled by the model in force.
+
+    ``reused`` materialises the labelled table once, for jobs that read it
+    in more than one branch of their plan.
+    """
     model = model_in_force(spark, data_dir)
-    return assign_segments(current_rfm(spark, data_dir), model), model
+    labelled = assign_segments(current_rfm(spark, data_dir), model)
+    return (materialise(labelled) if reused else labelled), model
 
 
 def assign_stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +263,7 @@ TOP_PRODUCTS_PER_SEGMENT_SQL = f"WITH {PRODUCT_COUNTS_CTE_SQL} SELECT * FROM top
 
 def recommend_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent description of every segment with the segment's value and rank."""
-    labelled, _ = scored_customers(spark, data_dir)
+    labelled, _ = scored_customers(spark, data_dir, reused=True)
     counts = segments.product_counts(invoice_lines(spark, data_dir), labelled)
     top = segments.top_product_per_label(counts)
     valued = segments.segment_value(segments.segment_profile(labelled))
@@ -273,7 +279,7 @@ FROM top10 t JOIN ranked_value v USING (ClusterLabel) WHERE t.rank = 1"""
 
 def recommend_product_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent product of the highest-value segment under the model in force."""
-    labelled, _ = scored_customers(spark, data_dir)
+    labelled, _ = scored_customers(spark, data_dir, reused=True)
     valued = segments.with_total_value(segments.segment_profile(labelled))
     return segments.recommend(valued, invoice_lines(spark, data_dir), labelled)
 

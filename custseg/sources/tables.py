@@ -90,3 +90,14 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small derived tables (one row per customer) that several branches
+    of a plan reuse: without it each branch would recompute them from the
+    lines, and a lost executor would replay the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
