@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from custseg.operators import cleaning, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, PRICED_LINES_SQL, parsed_date_sql
-from custseg.schema import LINE_COLUMNS
+from custseg.schema import LINE_COLUMNS, LINE_SCHEMA
+from custseg.sources.delimited import read_csv, write_csv
 from custseg.sources.snapshots import snapshot_lines
 from custseg.sources.tables import invoice_lines, job_dir, write_and_read
 
@@ -163,3 +164,15 @@ def snapshot_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SNAPSHOT_RAW_LINES_SQL = "SELECT * FROM invoice_lines"
+
+
+def snapshot_raw_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-lines snapshot as CSV text, replacing the last one, read back.
+
+    CSV is what other tools read; the writer keeps nulls, empty strings,
+    blanks, quotes, line breaks and leading zeros apart, so the text
+    snapshot still equals the input as a multiset of rows.
+    """
+    path = os.path.join(job_dir(spark, "snapshot_raw_lines_csv"), "raw_lines")
+    write_csv(invoice_lines(spark, data_dir).select(*LINE_COLUMNS), path)
+    return read_csv(spark, path, LINE_SCHEMA)

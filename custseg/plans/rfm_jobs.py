@@ -217,3 +217,18 @@ FROM ranked r JOIN (
   SELECT StockCode, count(DISTINCT Description) AS variants, count(*) AS lines FROM l GROUP BY StockCode
 ) s USING (StockCode)
 WHERE r.r = 1"""
+
+
+def customer_rfm_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM table built the long way: three aggregates joined on the customer.
+
+    Kept to show, and test, that the single fused aggregate of
+    ``customer_rfm`` gives the same table; it scans the lines three times.
+    """
+    lines = invoice_lines(spark, data_dir)
+    monetary = rfm.customer_monetary(lines)
+    frequency = rfm.customer_frequency(lines)
+    recency = rfm.customer_recency(lines)
+    return monetary.join(frequency, "CustomerID", "inner").join(
+        recency, "CustomerID", "inner"
+    ).select(*rfm.RFM_COLUMNS)
