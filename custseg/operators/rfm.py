@@ -108,13 +108,19 @@ def rfm_from_activity(activity: DataFrame, anchor: Column | None = None) -> Data
     )
 
 
-def customer_rfm(lines: DataFrame) -> DataFrame:
+def customer_rfm(lines: DataFrame, keep=None) -> DataFrame:
     """The RFM table from raw invoice lines.
 
-    The anchor is a global maximum over the priced lines: one partial
-    maximum per task, with no shuffle by customer.
+    With ``keep`` (a function that materialises a DataFrame, such as
+    ``DataFrame.checkpoint``) the per-customer activity is computed once and
+    the Recency anchor is read from it, so the lines are scanned once.
+    Without it the plan stays lazy and the anchor is a global maximum over
+    the priced lines (one partial maximum per task, no shuffle by
+    customer), which scans them a second time.
     """
     priced = priced_lines(lines)
+    if keep is not None:
+        return rfm_from_activity(keep(customer_activity(priced)))
     anchor = latest_invoice(priced).scalar()
     return rfm_from_activity(customer_activity(priced), anchor)
 

@@ -31,7 +31,8 @@ def model_in_force(spark: SparkSession, data_dir: str) -> SegmentModel:
 
 
 def current_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_rfm(invoice_lines(spark, data_dir))
+    """Today's RFM table, with the customer activity computed once."""
+    return rfm.customer_rfm(invoice_lines(spark, data_dir), keep=materialise)
 
 
 def load_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
