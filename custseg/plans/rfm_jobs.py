@@ -115,6 +115,9 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_and_read(features.feature_vectors(table), os.path.join(out, "features"))
     invalid = written.where(F.col("invalid")).count()
     log.info("customers with a missing feature: %d", invalid)
+    spark.createDataFrame([(int(invalid),)], "invalid_customers long").write.mode("overwrite").parquet(
+        os.path.join(out, "report")
+    )
     return written
 
 
