@@ -79,3 +79,25 @@ def test_migration_counts_every_customer_once(spark):
     current = spark.createDataFrame([(1, 0), (2, 0), (4, 1)], "CustomerID long, ClusterLabel int")
     got = {(r[0], r[1]): r[2] for r in history.migration(prior, current).collect()}
     assert got == {(0, 0): 1, (1, 0): 1, (1, None): 1, (None, 1): 1}
+
+
+def test_failed_training_leaves_no_model_in_force(spark, small_dir, tmp_path, monkeypatch):
+    lines = invoice_lines(spark, small_dir)
+    folder = str(tmp_path / "run")
+    first = training_jobs.train_or_reuse(spark, lines, None, folder, force=True)
+    store = os.path.join(folder, "model")
+    assert model_store.model_in_force(spark, store).version == first.version
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("stopped while writing the RFM table")
+
+    monkeypatch.setattr(training_jobs, "prepare", broken)
+    try:
+        training_jobs.train_or_reuse(spark, lines, None, folder, force=True)
+    except RuntimeError:
+        pass
+    # The old model stopped counting before any of its tables was replaced.
+    assert model_store.model_in_force(spark, store) is None
+    monkeypatch.undo()
+    again = training_jobs.train_or_reuse(spark, lines, None, folder)
+    assert again.version == first.version + 2
