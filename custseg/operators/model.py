@@ -58,7 +58,8 @@ class SegmentModel:
             for c, m, s in zip(filled, self.means, self.stds)
         ]
 
-    def customer_z(self, rfm: DataFrame) -> list[Column]:
+    def customer_z(self) -> list[Column]:
+        """Standardised coordinates of the RFM columns named by the model."""
         return self.z_columns([F.col(name) for name in self.feature_names])
 
     def nearest(self, z: list[Column]) -> Column:
@@ -156,7 +157,7 @@ def features_of(model: SegmentModel) -> list[str]:
 def score(rfm: DataFrame, model: SegmentModel) -> DataFrame:
     """Add ``ClusterLabel`` and ``d2`` (squared distance to its centre)."""
     features_of(model)
-    best = model.nearest(model.customer_z(rfm))
+    best = model.nearest(model.customer_z())
     return rfm.withColumn("_best", best).select(
         *rfm.columns,
         F.col("_best.label").alias("ClusterLabel"),

@@ -19,7 +19,7 @@ def centre_distances(rfm: DataFrame, model: SegmentModel) -> DataFrame:
     by customer and holds only k rows each.
     """
     features_of(model)
-    z = model.customer_z(rfm)
+    z = model.customer_z()
     pairs = F.array(
         *[F.struct(d2.alias("d2"), F.lit(int(j)).alias("label")) for j, d2 in model.distances(z)]
     )

@@ -366,7 +366,7 @@ def monthly_segment_sizes(spark: SparkSession, data_dir: str, year: int = 2024)
 
 
 def _label_snapshots(snapshots: DataFrame, model: SegmentModel) -> DataFrame:
-    best = model.nearest(model.customer_z(snapshots))
+    best = model.nearest(model.customer_z())
     return snapshots.select("as_of", best["label"].alias("ClusterLabel"))
 
 
