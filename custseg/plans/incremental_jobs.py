@@ -54,7 +54,7 @@ def merge_daily_batches(spark: SparkSession, lines: DataFrame, folder: str, days
 
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer summary maintained by merging daily batches of loaded lines."""
-    return merge_daily_batches(spark, invoice_lines(spark, data_dir), os.path.join(job_dir(spark, "upsert_customer_rfm"), "state"))
+    return merge_daily_batches(spark, invoice_lines(spark, data_dir), os.path.join(job_dir(spark, "upsert_customer_rfm", data_dir), "state"))
 
 
 UPSERT_CUSTOMER_RFM_SQL = f"""WITH {CUSTOMER_RFM_CTE_SQL}

@@ -43,7 +43,7 @@ def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     is collected by an observation during that write (no extra pass), logged
     and saved beside the table.
     """
-    out = job_dir(spark, "parse_invoice_dates")
+    out = job_dir(spark, "parse_invoice_dates", data_dir)
     parsed, observation = rfm.observe_unparsed(rfm.with_invoice_date(invoice_lines(spark, data_dir)))
     table = write_and_read(parsed, os.path.join(out, "lines"))
     unparsed = observation.get["unparsed_dates"]
@@ -83,7 +83,7 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both tables are written from one pass; the quarantine is returned.
     """
-    out = job_dir(spark, "quarantine_invalid_lines")
+    out = job_dir(spark, "quarantine_invalid_lines", data_dir)
     checked = cleaning.with_quarantine_reason(invoice_lines(spark, data_dir))
     table = checked.withColumn("is_clean", F.col("reason").isNull())
     table.write.mode("overwrite").partitionBy("is_clean").parquet(os.path.join(out, "checked"))
@@ -91,9 +91,9 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.where(~F.col("is_clean")).select(*LINE_COLUMNS, "reason")
 
 
-def clean_lines_table(spark: SparkSession) -> DataFrame:
+def clean_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean side written by ``quarantine_invalid_lines``."""
-    back = spark.read.parquet(os.path.join(job_dir(spark, "quarantine_invalid_lines"), "checked"))
+    back = spark.read.parquet(os.path.join(job_dir(spark, "quarantine_invalid_lines", data_dir), "checked"))
     return back.where(F.col("is_clean")).select(*LINE_COLUMNS)
 
 
@@ -159,7 +159,7 @@ UNPIVOT (value FOR measure IN (lines, null_InvoiceNo, null_StockCode, null_Descr
 
 def snapshot_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the uncleaned lines, replacing the last snapshot, and read them back."""
-    path = os.path.join(job_dir(spark, "snapshot_raw_lines"), "raw_lines")
+    path = os.path.join(job_dir(spark, "snapshot_raw_lines", data_dir), "raw_lines")
     return snapshot_lines(invoice_lines(spark, data_dir), path)
 
 
@@ -173,6 +173,6 @@ def snapshot_raw_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     blanks, quotes, line breaks and leading zeros apart, so the text
     snapshot still equals the input as a multiset of rows.
     """
-    path = os.path.join(job_dir(spark, "snapshot_raw_lines_csv"), "raw_lines")
+    path = os.path.join(job_dir(spark, "snapshot_raw_lines_csv", data_dir), "raw_lines")
     write_csv(invoice_lines(spark, data_dir).select(*LINE_COLUMNS), path)
     return read_csv(spark, path, LINE_SCHEMA)

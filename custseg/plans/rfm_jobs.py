@@ -70,7 +70,7 @@ def build_rfm_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFra
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RFM table, saved for training and reporting."""
-    path = os.path.join(job_dir(spark, "customer_rfm"), "rfm")
+    path = os.path.join(job_dir(spark, "customer_rfm", data_dir), "rfm")
     return build_rfm_table(spark, invoice_lines(spark, data_dir), path)
 
 
@@ -110,7 +110,7 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The number of invalid customers is counted from the written table and
     logged.
     """
-    out = job_dir(spark, "rfm_features")
+    out = job_dir(spark, "rfm_features", data_dir)
     table = rfm.customer_rfm(invoice_lines(spark, data_dir))
     written = write_and_read(features.feature_vectors(table), os.path.join(out, "features"))
     invalid = written.where(F.col("invalid")).count()

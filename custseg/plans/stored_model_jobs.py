@@ -66,7 +66,7 @@ def assign_stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     The written customer-to-segment table records the model version used.
     """
     labelled, model = scored_customers(spark, data_dir)
-    path = os.path.join(job_dir(spark, "assign_stored_segments"), "segments")
+    path = os.path.join(job_dir(spark, "assign_stored_segments", data_dir), "segments")
     table = labelled.withColumn("model_version", F.lit(int(model.version)))
     written = write_and_read(table, path)
     return written.drop("model_version")
@@ -313,7 +313,7 @@ def segment_assignment_history(spark: SparkSession, data_dir: str, run_at: dt.da
     good history. Merging again with the same ``run_at`` yields the same
     rows.
     """
-    root = os.path.join(job_dir(spark, "segment_assignment_history"), "history")
+    root = os.path.join(job_dir(spark, "segment_assignment_history", data_dir), "history")
     labelled, model = scored_customers(spark, data_dir)
     versions = _history_versions(spark, root)
     if versions:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,9 +73,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable folder for the tables one job writes; reruns overwrite them."""
-    return os.path.join(shared_dir(spark), "custseg-tables", job)
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """Stable folder for the tables one job writes over one input folder.
+
+    Reruns over the same input overwrite (or extend) the same tables; runs
+    over different inputs never share state, since the folder name carries a
+    digest of the input location.
+    """
+    folder = os.path.join(shared_dir(spark), "custseg-tables", job)
+    if data_dir is None:
+        return folder
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(folder, tag)
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
