@@ -23,11 +23,13 @@ def merge_daily_batches(spark: SparkSession, lines: DataFrame, folder: str, days
     A batch is one calendar day of LoadedAt. Days already recorded in the
     ``applied`` table are skipped, so re-merging changes nothing. Merging is
     associative, so the pending days are folded ``days_per_merge`` at a time
-    (all at once by default) in day order; each merge writes new versions of
-    the (customer, invoice) partials and the summary, then records its days.
+    (all at once by default) in day order. Each merge appends the
+    (customer, invoice) pairs it sees for the first time to an append-only
+    key table, folds line and first-invoice deltas into the per-customer
+    state (one row per customer), then records its days.
     """
-    pairs = VersionedTable(spark, os.path.join(folder, "pairs"))
-    summary = VersionedTable(spark, os.path.join(folder, "customers"))
+    keys = VersionedTable(spark, os.path.join(folder, "invoice_keys"))
+    state = VersionedTable(spark, os.path.join(folder, "customers"))
     applied = VersionedTable(spark, os.path.join(folder, "applied"))
     done = applied.everything()
     day = F.to_date(F.col(LOADED_AT))
@@ -40,21 +42,25 @@ def merge_daily_batches(spark: SparkSession, lines: DataFrame, folder: str, days
         chunk = pending[start : start + step]
         chunk_days = spark.createDataFrame([(d,) for d in chunk], "day date")
         batch = lines.join(F.broadcast(chunk_days), day == chunk_days["day"], "left_semi")
-        delta = incremental.invoice_pairs(rfm.priced_lines(batch))
-        old = pairs.latest()
-        new_pairs = pairs.write(version, delta if old is None else incremental.merge_pairs(old, delta))
-        summary.write(version, incremental.upsert_summary(summary.latest(), new_pairs, delta))
+        priced = rfm.priced_lines(batch)
+        pairs = priced.select(*incremental.PAIR_KEY).distinct()
+        seen = keys.all_before(version)
+        new_pairs = pairs if seen is None else pairs.join(seen, incremental.PAIR_KEY, "left_anti")
+        new_pairs = keys.write(version, new_pairs)
+        deltas = incremental.line_deltas(priced).unionByName(incremental.invoice_deltas(new_pairs))
+        state.write(version, incremental.fold(state.latest(before=version), deltas))
         applied.write(version, spark.createDataFrame([(d, version) for d in chunk], APPLIED_SCHEMA))
         version += 1
-    table = summary.latest()
-    return incremental.with_recency(table).select(
+    table = state.latest()
+    return incremental.summary(table).select(
         "CustomerID", "last_invoice_at", "Recency", "Frequency", "Monetary", "lines"
     )
 
 
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer summary maintained by merging daily batches of loaded lines."""
-    return merge_daily_batches(spark, invoice_lines(spark, data_dir), os.path.join(job_dir(spark, "upsert_customer_rfm", data_dir), "state"))
+    folder = os.path.join(job_dir(spark, "upsert_customer_rfm", data_dir), "daily_merges")
+    return merge_daily_batches(spark, invoice_lines(spark, data_dir), folder)
 
 
 UPSERT_CUSTOMER_RFM_SQL = f"""WITH {CUSTOMER_RFM_CTE_SQL}

@@ -1,10 +1,15 @@
 """Streams of arriving invoice lines: RFM, scoring, de-duplication, daily revenue.
 
 Lines arrive as Parquet files in a folder (one file per delivery). Each job
-is a Structured Streaming query whose ``foreachBatch`` merges the batch into
-batch-versioned state tables (see ``versioned.py``); Spark's checkpoint
-records which batches are done. With ``once=True`` the query processes what
-has arrived and stops (``availableNow``), as a scheduled job would.
+is one Structured Streaming query. Whether a key was seen before (an
+invoice of a customer, a line, an invoice of a day) is decided by a
+streaming ``dropDuplicates``, whose state lives in the stream's checkpoint;
+that branch is unioned with the raw lines, and ``foreachBatch`` folds the
+batch's deltas into small batch-versioned tables (see ``versioned.py``). A
+batch replayed after a restart sees the same state and overwrites its own
+version, so nothing is lost or counted twice. With ``once=True`` the query
+processes what has arrived and stops (``availableNow``), as a scheduled job
+would.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from pyspark.sql import functions as F
 
 from custseg.operators import incremental, rfm
 from custseg.operators.model import SegmentModel, assign_segments
-from custseg.schema import LINE_SCHEMA, LOADED_AT, SOURCE_COLUMNS
+from custseg.schema import INVOICE_NO, LINE_COLUMNS, LINE_SCHEMA, LOADED_AT, SOURCE_COLUMNS
 from custseg.streaming.versioned import VersionedTable
 
 RFM_COLUMNS = ["CustomerID", "Recency", "Frequency", "Monetary"]
@@ -43,55 +48,54 @@ def customer_rfm_stream(spark: SparkSession, source_dir: str, work_dir: str, fil
                         model: SegmentModel | None = None, once: bool = True) -> DataFrame:
     """Keep the RFM table current as lines arrive; optionally keep labels current too.
 
-    State: (customer, invoice) partials and the per-customer summary, each a
-    batch-versioned table. After each batch the summary is upserted for the
-    customers the batch touched; with a ``model`` the customer-to-segment
-    table is rewritten as well (Recency moves with the latest invoice, so
-    every label may change). Returns the RFM table (or the labels).
+    First sightings of (customer, invoice) pairs come from the state store;
+    each batch folds line and invoice deltas into the per-customer state
+    (one row per customer, upserted per batch). With a ``model`` the
+    customer-to-segment table is rewritten as well (Recency moves with the
+    latest invoice, so every label may change). Returns the RFM table (or
+    the labels).
     """
-    pairs = VersionedTable(spark, os.path.join(work_dir, "pairs"))
-    summary = VersionedTable(spark, os.path.join(work_dir, "customers"))
+    state = VersionedTable(spark, os.path.join(work_dir, "customers"))
     labels = VersionedTable(spark, os.path.join(work_dir, "labels"))
+    priced = rfm.priced_lines(line_stream(spark, source_dir, files_per_trigger))
+    first_seen = priced.select(*incremental.PAIR_KEY).dropDuplicates(incremental.PAIR_KEY)
+    deltas = incremental.line_deltas(priced).unionByName(incremental.invoice_deltas(first_seen))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        delta = incremental.invoice_pairs(rfm.priced_lines(batch))
-        old_pairs = pairs.latest(before=batch_id)
-        merged = delta if old_pairs is None else incremental.merge_pairs(old_pairs, delta)
-        new_pairs = pairs.write(batch_id, merged)
-        table = summary.write(
-            batch_id, incremental.upsert_summary(summary.latest(before=batch_id), new_pairs, delta)
-        )
+        table = state.write(batch_id, incremental.fold(state.latest(before=batch_id), batch))
         if model is not None:
-            current = incremental.with_recency(table).select(*RFM_COLUMNS)
+            current = incremental.summary(table).select(*RFM_COLUMNS)
             labels.write(batch_id, assign_segments(current, model))
 
-    _run(line_stream(spark, source_dir, files_per_trigger), step, os.path.join(work_dir, "checkpoint"), once)
+    _run(deltas, step, os.path.join(work_dir, "checkpoint"), once)
     if model is not None:
         return labels.latest()
-    table = summary.latest()
-    return None if table is None else incremental.with_recency(table).select(*RFM_COLUMNS)
+    table = state.latest()
+    return None if table is None else incremental.summary(table).select(*RFM_COLUMNS)
 
 
 def dedupe_stream(spark: SparkSession, source_dir: str, work_dir: str, files_per_trigger: int = 1,
                   once: bool = True) -> DataFrame:
     """Pass each line on the first time its eight source columns are seen.
 
-    Copies inside a batch collapse to the earliest LoadedAt; copies of lines
-    passed on in earlier batches are dropped by a null-safe anti-join with
-    the output so far, which is also the seen-line state.
+    The state store remembers every line seen (null equals null); a line new
+    in this batch is passed on with its earliest LoadedAt in the batch.
+    Later copies are dropped however late they come.
     """
     out = VersionedTable(spark, os.path.join(work_dir, "first_arrivals"))
+    lines = line_stream(spark, source_dir, files_per_trigger)
+    first_seen = lines.dropDuplicates(SOURCE_COLUMNS).select(
+        F.lit(True).alias("new"), *SOURCE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(LOADED_AT)
+    )
+    tagged = first_seen.unionByName(lines.select(F.lit(False).alias("new"), *LINE_COLUMNS))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*SOURCE_COLUMNS).agg(F.min(LOADED_AT).alias(LOADED_AT))
-        seen = out.all_before(batch_id)
-        if seen is not None:
-            s = seen.select(*[F.col(c).alias(f"_s_{c}") for c in SOURCE_COLUMNS])
-            cond = [firsts[c].eqNullSafe(s[f"_s_{c}"]) for c in SOURCE_COLUMNS]
-            firsts = firsts.join(s, cond, "left_anti")
-        out.write(batch_id, firsts)
-
-    _run(line_stream(spark, source_dir, files_per_trigger), step, os.path.join(work_dir, "checkpoint"), once)
+        new = batch.where(F.col("new")).select(*[F.col(c).alias(f"_n_{c}") for c in SOURCE_COLUMNS])
+        earliest = batch.where(~F.col("new")).groupBy(*SOURCE_COLUMNS).agg(F.min(LOADED_AT).alias(LOADED_AT))
+        cond = [earliest[c].eqNullSafe(new[f"_n_{c}"]) for c in SOURCE_COLUMNS]
+        out.write(batch_id, earliest.join(new, cond, "left_semi").select(*LINE_COLUMNS))
+
+    _run(tagged, step, os.path.join(work_dir, "checkpoint"), once)
     return out.everything()
 
 
@@ -101,40 +105,53 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, work_dir: str, fi
 
     A day closes ``close_after_days`` days after it ends: a line is late when
     LoadedAt is at or after midnight starting day + close_after_days + 1.
-    Late lines go to a side table. State is per (day, invoice) so distinct
-    invoices stay exact across batches.
+    Late lines go to a side table. Distinct invoices per day come from the
+    state store (first on-time sighting of each (day, invoice)); the day
+    table holds one row per day.
     """
-    state = VersionedTable(spark, os.path.join(work_dir, "day_invoices"))
+    days = VersionedTable(spark, os.path.join(work_dir, "days"))
     late_table = VersionedTable(spark, os.path.join(work_dir, "late_lines"))
+    priced = rfm.priced_lines(line_stream(spark, source_dir, files_per_trigger))
+    day = F.to_date(F.col(rfm.NEW_INVOICE_DATE))
+    closes = F.date_add(day, close_after_days + 1).cast("timestamp_ntz")
+    dated = priced.where(F.col(rfm.NEW_INVOICE_DATE).isNotNull()).select(
+        "*", day.alias("day"), (F.col(LOADED_AT) >= closes).alias("late")
+    )
+    invoices = dated.where(~F.col("late")).select("day", INVOICE_NO).dropDuplicates(["day", INVOICE_NO])
+    tagged = invoices.select(
+        "day", F.lit(1).cast("long").alias("invoices"), F.lit(None).cast("boolean").alias("late"),
+        F.lit(None).alias("line").cast(dated.select(F.struct(*LINE_COLUMNS, rfm.TOTAL_PRICE)).schema[0].dataType),
+    ).unionByName(
+        dated.select("day", F.lit(0).cast("long").alias("invoices"), "late", F.struct(*LINE_COLUMNS, rfm.TOTAL_PRICE).alias("line"))
+    )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        priced = rfm.priced_lines(batch)
-        day = F.to_date(F.col(rfm.NEW_INVOICE_DATE))
-        closes = F.date_add(day, close_after_days + 1).cast("timestamp_ntz")
-        lines = priced.select(
-            "*", day.alias("day"), (F.col(LOADED_AT) >= closes).alias("late")
-        ).where(F.col("day").isNotNull())
-        late_table.write(batch_id, lines.where(F.col("late")).drop("late"))
-        delta = lines.groupBy("day", "InvoiceNo").agg(
-            F.count(F.when(~F.col("late"), F.lit(1))).alias("lines"),
-            F.sum(F.when(~F.col("late"), F.col(rfm.TOTAL_PRICE)).otherwise(F.lit(0.0))).alias("revenue"),
+        lines = batch.where(F.col("line").isNotNull())
+        late_table.write(batch_id, lines.where(F.col("late")).select("line.*"))
+        on_time = ~F.col("late")
+        delta = batch.groupBy("day").agg(
+            F.sum("invoices").alias("invoices"),
+            F.count(F.when(on_time, F.lit(1))).alias("lines"),
+            F.coalesce(F.sum(F.when(on_time, F.col("line.Total_Price"))), F.lit(0.0)).alias("revenue"),
             F.count(F.when(F.col("late"), F.lit(1))).alias("late_lines"),
         )
-        old = state.latest(before=batch_id)
-        merged = delta if old is None else old.unionByName(delta).groupBy("day", "InvoiceNo").agg(
-            F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.sum("late_lines").alias("late_lines")
+        old = days.latest(before=batch_id)
+        merged = delta if old is None else old.unionByName(delta).groupBy("day").agg(
+            F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"),
+            F.sum("revenue").alias("revenue"), F.sum("late_lines").alias("late_lines"),
         )
-        state.write(batch_id, merged)
+        days.write(batch_id, merged)
 
-    _run(line_stream(spark, source_dir, files_per_trigger), step, os.path.join(work_dir, "checkpoint"), once)
-    table = state.latest()
+    _run(tagged, step, os.path.join(work_dir, "checkpoint"), once)
+    table = days.latest()
     if table is None:
         return None
-    revenue = F.round(F.sum("revenue"), 2)
-    return table.groupBy("day").agg(
-        F.count(F.when(F.col("lines") > 0, F.lit(1))).alias("invoices"),
-        F.sum("lines").cast("long").alias("lines"),
+    revenue = F.round(F.col("revenue"), 2)
+    return table.select(
+        "day",
+        F.col("invoices").cast("long").alias("invoices"),
+        F.col("lines").cast("long").alias("lines"),
         F.when(revenue == 0, F.lit(0.0)).otherwise(revenue).alias("revenue"),
-        F.sum("late_lines").cast("long").alias("late_lines"),
+        F.col("late_lines").cast("long").alias("late_lines"),
     )
 

@@ -54,10 +54,23 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, tmp_path):
     from custseg.streaming.versioned import VersionedTable
 
     lines = read_table(spark, small_dir, "invoice_lines")
-    pairs = VersionedTable(spark, str(tmp_path / "pairs"))
-    delta = incremental.invoice_pairs(rfm.priced_lines(lines))
+    state = VersionedTable(spark, str(tmp_path / "customers"))
+    priced = rfm.priced_lines(lines)
+    first_seen = priced.select(*incremental.PAIR_KEY).distinct()
+    deltas = incremental.line_deltas(priced).unionByName(incremental.invoice_deltas(first_seen))
     for _ in range(2):
-        old = pairs.latest(before=0)
-        pairs.write(0, delta if old is None else incremental.merge_pairs(old, delta))
-    summary = incremental.with_recency(incremental.customer_summary(pairs.latest()))
+        state.write(0, incremental.fold(state.latest(before=0), deltas))
+    summary = incremental.summary(state.latest())
     assert rows_of(summary.select(*rfm.RFM_COLUMNS)) == rows_of(rfm.customer_rfm(lines))
+
+
+def test_daily_merges_in_chunks_equal_one_merge(spark, small_dir, tmp_path):
+    from custseg.plans.incremental_jobs import merge_daily_batches
+
+    lines = read_table(spark, small_dir, "invoice_lines")
+    chunked = merge_daily_batches(spark, lines, str(tmp_path / "a"), days_per_merge=45)
+    whole = merge_daily_batches(spark, lines, str(tmp_path / "b"))
+    assert rows_of(chunked) == rows_of(whole)
+    again = merge_daily_batches(spark, lines, str(tmp_path / "a"), days_per_merge=45)
+    assert rows_of(again) == rows_of(chunked)
+    assert rows_of(whole.select(*rfm.RFM_COLUMNS)) == rows_of(rfm.customer_rfm(lines))
