@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from custseg.functions.dates import parse_day_first
 from custseg.schema import (
-    CUSTOMER_ID,
     INVOICE_DATE,
     INVOICE_NO,
     LINE_COLUMNS,
@@ -50,14 +49,6 @@ def with_quarantine_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    return with_quarantine_reason(lines).where(F.col("reason").isNotNull())
-
-
-def valid_lines(lines: DataFrame) -> DataFrame:
-    return with_quarantine_reason(lines).where(F.col("reason").isNull()).drop("reason")
-
-
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per group of copies (equal in the eight source columns).
 
@@ -116,7 +107,3 @@ def quality_report(lines: DataFrame) -> DataFrame:
     stacked = ", ".join(f"'{m}', `{m}`" for m in QUALITY_MEASURES)
     return wide.selectExpr(f"stack({len(QUALITY_MEASURES)}, {stacked}) as (measure, value)")
 
-
-def customer_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a customer, for per-customer work."""
-    return lines.where(F.col(CUSTOMER_ID).isNotNull())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,11 +86,6 @@ def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
     return os.path.join(folder, tag)
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, for intermediate tables of one run."""
-    return os.path.join(shared_dir(spark), "custseg-scratch", job, uuid.uuid4().hex)
-
-
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage.
 

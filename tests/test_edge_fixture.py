@@ -93,3 +93,15 @@ def test_day_first_parsing(spark, text, expected):
     df = spark.createDataFrame([(text,)], "InvoiceDate string")
     got = rfm.with_invoice_date(df).select(F.col("NewInvoiceDate")).first()[0]
     assert got == expected
+
+
+def test_quarantine_and_clean_tables_split_every_line(spark, small_dir):
+    from custseg.plans import line_jobs
+    from custseg.sources.tables import invoice_lines
+
+    quarantine = line_jobs.quarantine_invalid_lines(spark, small_dir)
+    clean = line_jobs.clean_lines_table(spark, small_dir)
+    total = invoice_lines(spark, small_dir).count()
+    assert quarantine.count() + clean.count() == total
+    assert rfm.with_invoice_date(clean).where(F.col("NewInvoiceDate").isNull()).count() == 0
+    assert cleaning.drop_incomplete(clean).count() == clean.count()
