@@ -7,13 +7,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custseg.operators import cleaning, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, PRICED_LINES_SQL, parsed_date_sql
 from custseg.schema import LINE_COLUMNS, LINE_SCHEMA
 from custseg.sources.delimited import read_csv, write_csv
 from custseg.sources.snapshots import snapshot_lines
-from custseg.sources.tables import invoice_lines, job_dir, write_and_read
+from custseg.sources.tables import invoice_lines, job_dir, path_exists, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -85,16 +86,22 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "quarantine_invalid_lines", data_dir)
     checked = cleaning.with_quarantine_reason(invoice_lines(spark, data_dir))
-    table = checked.withColumn("is_clean", F.col("reason").isNull())
-    table.write.mode("overwrite").partitionBy("is_clean").parquet(os.path.join(out, "checked"))
-    back = spark.read.parquet(os.path.join(out, "checked"))
-    return back.where(~F.col("is_clean")).select(*LINE_COLUMNS, "reason")
+    table = checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
+    table.write.mode("overwrite").partitionBy("status").parquet(os.path.join(out, "checked"))
+    return _checked(spark, data_dir, "quarantined").select(*LINE_COLUMNS, "reason")
+
+
+def _checked(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
+    path = os.path.join(job_dir(spark, "quarantine_invalid_lines", data_dir), "checked", f"status={status}")
+    if not path_exists(spark, path):
+        schema = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
 
 
 def clean_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean side written by ``quarantine_invalid_lines``."""
-    back = spark.read.parquet(os.path.join(job_dir(spark, "quarantine_invalid_lines", data_dir), "checked"))
-    return back.where(F.col("is_clean")).select(*LINE_COLUMNS)
+    return _checked(spark, data_dir, "clean").select(*LINE_COLUMNS)
 
 
 QUARANTINE_INVALID_LINES_SQL = f"""
