@@ -191,21 +191,25 @@ FROM priced GROUP BY InvoiceNo, CustomerID"""
 
 
 def canonical_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean product name per stock code, the most used normalised spelling."""
+    """One clean product name per stock code, the most used normalised spelling.
+
+    Three chained aggregates, each combined map-side: lines per raw
+    spelling, then per normalised form (each raw spelling has exactly one
+    form, so raw spellings add up to the variants), then per code.
+    """
     lines = invoice_lines(spark, data_dir).where(
         F.col(STOCK_CODE).isNotNull() & F.col(DESCRIPTION).isNotNull()
     )
     raw = lines.groupBy(STOCK_CODE, DESCRIPTION).agg(F.count(F.lit(1)).alias("n"))
-    per_code = raw.groupBy(STOCK_CODE).agg(
-        F.count(F.lit(1)).alias("variants"), F.sum("n").cast("long").alias("lines")
-    )
     forms = raw.groupBy(STOCK_CODE, normalise_description(F.col(DESCRIPTION)).alias("form")).agg(
-        F.sum("n").alias("n")
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants")
     )
-    best = forms.groupBy(STOCK_CODE).agg(F.min(F.struct((-F.col("n")).alias("neg"), "form")).alias("b"))
-    return best.join(per_code, STOCK_CODE).select(
-        STOCK_CODE, F.col("b.form").alias("description"), "variants", "lines"
+    best = forms.groupBy(STOCK_CODE).agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), "form")).alias("b"),
+        F.sum("variants").cast("long").alias("variants"),
+        F.sum("n").cast("long").alias("lines"),
     )
+    return best.select(STOCK_CODE, F.col("b.form").alias("description"), "variants", "lines")
 
 
 CANONICAL_DESCRIPTIONS_SQL = r"""
