@@ -108,13 +108,12 @@ def model_from_rows(rows) -> SegmentModel:
 
 
 def complete_versions(centres: DataFrame) -> DataFrame:
-    """Model versions whose rows hold exactly the labels 0..k-1 once each.
+    """Model versions whose rows hold every label 0..k-1 (copies allowed).
 
     A version that was only partly written has missing labels and does not
     count as a model.
     """
     per_version = centres.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cluster_label").alias("labels"),
         F.min("k").alias("k"),
         F.max("k").alias("k_max"),
@@ -122,8 +121,7 @@ def complete_versions(centres: DataFrame) -> DataFrame:
         F.max("cluster_label").alias("hi"),
     )
     return per_version.where(
-        (F.col("rows") == F.col("k"))
-        & (F.col("labels") == F.col("k"))
+        (F.col("labels") == F.col("k"))
         & (F.col("k") == F.col("k_max"))
         & (F.col("lo") == 0)
         & (F.col("hi") == F.col("k") - 1)
