@@ -101,3 +101,15 @@ def test_failed_training_leaves_no_model_in_force(spark, small_dir, tmp_path, mo
     monkeypatch.undo()
     again = training_jobs.train_or_reuse(spark, lines, None, folder)
     assert again.version == first.version + 2
+
+
+def test_copied_model_rows_count_once(spark, small_dir, tmp_path):
+    from custseg.operators.model import complete_versions, load_model
+
+    seeded = read_table(spark, small_dir, "segment_centres")
+    doubled = seeded.unionByName(seeded)
+    versions = sorted(r[0] for r in complete_versions(doubled).collect())
+    assert versions == sorted(r[0] for r in complete_versions(seeded).collect())
+    assert load_model(doubled).centres == load_model(seeded).centres
+    reused = training_jobs.train_or_reuse(spark, invoice_lines(spark, small_dir), doubled, str(tmp_path / "run"))
+    assert reused.k == len(reused.centres) == load_model(seeded).k
