@@ -11,6 +11,7 @@ Z = ["z_recency", "z_frequency", "z_monetary"]
 
 
 def blobs(spark, per_group=25, seed=3):
+    """Made-up z-scores: four tight groups far apart."""
     rng = random.Random(seed)
     centres = [(-8.0, 0.0, 0.0), (8.0, 0.0, 0.0), (0.0, 8.0, 0.0), (0.0, 0.0, 8.0)]
     rows, truth = [], {}
@@ -77,6 +78,7 @@ def test_elbow_choice():
 
 
 def test_model_scoring_uses_its_own_scaler_and_zero_fallback(spark):
+    # A made-up model and three made-up customers.
     model = SegmentModel(
         feature_names=["Recency", "Frequency", "Monetary"],
         means=[10.0, 2.0, 100.0],

@@ -13,6 +13,7 @@ from custseg.sources.tables import invoice_lines, read_table
 
 
 def model(version: int) -> SegmentModel:
+    # A made-up two-centre model.
     return SegmentModel(
         feature_names=["Recency", "Frequency", "Monetary"],
         means=[1.0, 2.0, 3.0],
@@ -55,6 +56,7 @@ def test_train_or_reuse(spark, small_dir, tmp_path):
 
 def test_history_merge_is_idempotent(spark):
     t0, run = dt.datetime(2024, 9, 2, 4, 0), dt.datetime(2024, 12, 9, 3, 0)
+    # Made-up labels: one customer keeps its label, one moves, one vanishes, one is new.
     prior = spark.createDataFrame(
         [(1, 0, 3, t0), (2, 1, 3, t0), (3, 2, 3, t0)],
         "CustomerID long, ClusterLabel int, model_version int, scored_at timestamp_ntz",
@@ -75,6 +77,7 @@ def test_history_merge_is_idempotent(spark):
 
 
 def test_migration_counts_every_customer_once(spark):
+    # Made-up labels of two scoring runs.
     prior = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "CustomerID long, ClusterLabel int")
     current = spark.createDataFrame([(1, 0), (2, 0), (4, 1)], "CustomerID long, ClusterLabel int")
     got = {(r[0], r[1]): r[2] for r in history.migration(prior, current).collect()}
