@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custseg.schema import CUSTOMER_ID, FEATURES, INVOICE_NO
@@ -40,14 +40,25 @@ def approx_quantiles(rfm: DataFrame, quantiles: list[float] = DECILES, accuracy:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def sampled_profile(labelled: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
-    """Segment profile estimated from a Bernoulli sample of customers.
+def in_customer_sample(customer: Column, fraction: float, seed: int) -> Column:
+    """Consistent Bernoulli sample of customers.
+
+    A customer's id hashes to a number in [0, 1); the customer is in the
+    sample when it is below ``fraction``. All lines of a customer fall on the
+    same side, in every task and every run with the same seed, so the
+    sampled customers' RFM values are exact.
+    """
+    bits = F.xxhash64(customer, F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return (bits.cast("double") / F.lit(float(2**63))) < F.lit(float(fraction))
+
+
+def sampled_profile(labelled: DataFrame, fraction: float) -> DataFrame:
+    """Segment profile of sampled, labelled customers, scaled to the whole base.
 
     ``est_customers`` scales the sampled count by 1 / fraction; the means
     are sample means.
     """
-    sample = labelled.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.groupBy("ClusterLabel").agg(
+    return labelled.groupBy("ClusterLabel").agg(
         F.count(F.lit(1)).alias("sampled_customers"),
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_customers"),
         F.avg("Recency").alias("avg_recency"),

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from custseg.plans import approx_jobs, rfm_jobs, stored_model_jobs
+from tests.oracle import rows_of
 
 
 def test_frequency_estimates(spark, sf_dir):
@@ -47,10 +48,14 @@ def test_top_products_match_exact_counts(spark, sf_dir):
 
 
 def test_sampled_profile_estimates_sizes(spark, sf_dir):
-    sampled = approx_jobs.sampled_segment_profile(spark, sf_dir).collect()
-    full = {r["ClusterLabel"]: r["customers"] for r in stored_model_jobs.segment_profile(spark, sf_dir).collect()}
-    assert sampled and all(r["ClusterLabel"] in full for r in sampled)
-    assert all(r["est_customers"] == r["sampled_customers"] / r["fraction"] for r in sampled)
-    total = sum(full.values())
-    estimate = sum(r["est_customers"] for r in sampled)
+    from custseg.operators import approx
+
+    sampled = approx_jobs.sampled_segment_profile(spark, sf_dir)
+    labelled, _ = stored_model_jobs.scored_customers(spark, sf_dir)
+    fraction, seed = approx_jobs.SAMPLE_FRACTION, approx_jobs.SAMPLE_SEED
+    same_customers = labelled.where(approx.in_customer_sample(F.col("CustomerID"), fraction, seed))
+    brute = approx.sampled_profile(same_customers, fraction)
+    assert rows_of(sampled) == rows_of(brute)
+    total = labelled.count()
+    estimate = sum(r["est_customers"] for r in sampled.collect())
     assert abs(estimate - total) <= 0.5 * total
