@@ -116,3 +116,15 @@ def test_copied_model_rows_count_once(spark, small_dir, tmp_path):
     assert load_model(doubled).centres == load_model(seeded).centres
     reused = training_jobs.train_or_reuse(spark, invoice_lines(spark, small_dir), doubled, str(tmp_path / "run"))
     assert reused.k == len(reused.centres) == load_model(seeded).k
+
+
+def test_partly_written_newest_version_means_retraining(spark, small_dir, tmp_path):
+    seeded = read_table(spark, small_dir, "segment_centres")
+    top = seeded.agg(F.max("model_version")).first()[0]
+    partial = seeded.where((F.col("model_version") == top) & (F.col("cluster_label") == 0)).withColumn(
+        "model_version", F.lit(top + 1)
+    )
+    trained = training_jobs.train_or_reuse(
+        spark, invoice_lines(spark, small_dir), seeded.unionByName(partial), str(tmp_path / "run")
+    )
+    assert trained.version == top + 2 and trained.k == 4
