@@ -107,3 +107,24 @@ def recommend(valued: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFra
     counts = product_counts(lines, members)
     top = top_product_per_label(counts)
     return best.join(top, LABEL, "inner").select(LABEL, "Total_Value", DESCRIPTION, "count")
+
+
+def monthly_trends(labelled_snapshots: DataFrame) -> DataFrame:
+    """Size and mean R, F, M per (as_of, label), with the change since one month earlier.
+
+    The change is null where the label had no members a month before.
+    """
+    monthly = labelled_snapshots.groupBy("as_of", LABEL).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("Recency").alias("avg_recency"),
+        F.avg("Frequency").alias("avg_frequency"),
+        F.avg("Monetary").alias("avg_monetary"),
+    )
+    w = Window.partitionBy(LABEL).orderBy("as_of")
+    previous = F.lag("as_of").over(w)
+    follows = previous == F.col("as_of") - F.expr("INTERVAL 1 MONTH")
+    changes = [
+        F.when(follows, F.col(f"avg_{name}") - F.lag(f"avg_{name}").over(w)).alias(f"{name}_change")
+        for name in ("recency", "frequency", "monetary")
+    ]
+    return monthly.select("as_of", LABEL, "customers", "avg_recency", "avg_frequency", "avg_monetary", *changes)

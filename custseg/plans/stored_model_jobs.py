@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custseg.operators import history, rfm, scoring, segments
+from custseg.operators import history, ranking, rfm, scoring, segments
 from custseg.operators.model import SegmentModel, assign_segments, latest_version_rows, load_model
 from custseg.plans.sql_common import CUSTOMER_RFM_CTE_SQL, PRICED_LINES_SQL
 from custseg.schema import CUSTOMER_ID, LINE_COLUMNS
@@ -370,9 +370,9 @@ def _label_snapshots(snapshots: DataFrame, model: SegmentModel) -> DataFrame:
     return snapshots.select("as_of", best["label"].alias("ClusterLabel"))
 
 
-MONTHLY_SEGMENT_SIZES_SQL = (
-    "WITH "
-    + PRICED_LINES_SQL
+# Scores every monthly snapshot with the model in force (ties to the lower label).
+MONTHLY_LABELLED_CTE_SQL = (
+    PRICED_LINES_SQL
     + """,
 snap AS ("""
     + " UNION ALL ".join(
@@ -388,16 +388,80 @@ snap AS ("""
 model AS (SELECT * FROM segment_centres WHERE model_version = (SELECT max(model_version) FROM segment_centres)),
 scaler AS (SELECT any_value(feature_means) AS fm, any_value(feature_stds) AS fs FROM model),
 zc AS (
-  SELECT as_of, CustomerID,
+  SELECT as_of, CustomerID, R, F, M,
     CASE WHEN fs[1] = 0 THEN 0.0 ELSE (R - fm[1]) / fs[1] END AS zr,
     CASE WHEN fs[2] = 0 THEN 0.0 ELSE (F - fm[2]) / fs[2] END AS zf,
     CASE WHEN fs[3] = 0 THEN 0.0 ELSE (M - fm[3]) / fs[3] END AS zm
   FROM snap, scaler
 ),
 ranked AS (
-  SELECT as_of, CustomerID, cluster_label, row_number() OVER (PARTITION BY as_of, CustomerID ORDER BY
-    (zr - centre[1]) * (zr - centre[1]) + (zf - centre[2]) * (zf - centre[2]) + (zm - centre[3]) * (zm - centre[3]), cluster_label) AS r
+  SELECT as_of, CustomerID, R, F, M, cluster_label, row_number() OVER (PARTITION BY as_of, CustomerID ORDER BY
+    (zr - centre[1]) * (zr - centre[1]) + (zf - centre[2]) * (zf - centre[2]) + (zm - centre[3]) * (zm - centre[3]), cluster_label) AS pick
   FROM zc, model
+),
+labelled_snap AS (SELECT as_of, CustomerID, R, F, M, CAST(cluster_label AS INTEGER) AS ClusterLabel FROM ranked WHERE pick = 1)"""
+)
+
+MONTHLY_SEGMENT_SIZES_SQL = (
+    f"WITH {MONTHLY_LABELLED_CTE_SQL} SELECT as_of, ClusterLabel, count(*) AS customers FROM labelled_snap GROUP BY ALL"
 )
-SELECT as_of, CAST(cluster_label AS INTEGER) AS ClusterLabel, count(*) AS customers FROM ranked WHERE r = 1 GROUP BY ALL"""
+
+
+def segment_rfm_trends(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Per segment and month start: size, mean R, F, M and their change since the month before.
+
+    Every monthly RFM snapshot is scored with the model in force, so a
+    segment's means can be followed as its members age, buy and spend; a
+    drift here is a reason to retrain. A change is null when the segment
+    had no members a month earlier. The per-month table has at most
+    12 x k rows, so the month-on-month window over it is tiny.
+    """
+    model = model_in_force(spark, data_dir)
+    snapshots = rfm.rfm_snapshots(invoice_lines(spark, data_dir), rfm.month_starts(year))
+    best = model.nearest(model.customer_z())
+    labelled = snapshots.select("as_of", "Recency", "Frequency", "Monetary", best["label"].alias("ClusterLabel"))
+    return segments.monthly_trends(labelled)
+
+
+SEGMENT_RFM_TRENDS_SQL = f"""WITH {MONTHLY_LABELLED_CTE_SQL},
+monthly AS (
+  SELECT as_of, ClusterLabel, count(*) AS customers, avg(R) AS avg_recency, avg(F) AS avg_frequency, avg(M) AS avg_monetary
+  FROM labelled_snap GROUP BY ALL
 )
+SELECT m.as_of, m.ClusterLabel, m.customers, m.avg_recency, m.avg_frequency, m.avg_monetary,
+  m.avg_recency - p.avg_recency AS recency_change,
+  m.avg_frequency - p.avg_frequency AS frequency_change,
+  m.avg_monetary - p.avg_monetary AS monetary_change
+FROM monthly m LEFT JOIN monthly p ON p.ClusterLabel = m.ClusterLabel AND p.as_of = m.as_of - INTERVAL 1 MONTH"""
+
+
+def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers ranked by monetary value within their segment, with their decile.
+
+    ``value_position`` 1 is the segment's top spender (ties broken by the
+    lower CustomerID, no value last); decile 1 holds the top tenth, as
+    ``ntile(10)`` numbers it. Positions are computed without sending a
+    segment to one task (see ``ranking.positions_within``).
+    """
+    labelled, _ = scored_customers(spark, data_dir)
+    order = [F.col("Monetary").desc_nulls_last(), F.col(CUSTOMER_ID).asc()]
+    placed = ranking.positions_within(labelled, "ClusterLabel", order, keep=materialise)
+    return placed.select(
+        "ClusterLabel",
+        CUSTOMER_ID,
+        "Recency",
+        "Frequency",
+        "Monetary",
+        F.col("position").alias("value_position"),
+        ranking.tile(F.col("position"), F.col("group_rows"), 10).alias("decile"),
+        F.col("group_rows").alias("segment_customers"),
+    )
+
+
+CUSTOMER_VALUE_DECILES_SQL = f"""WITH {ASSIGN_CTE_SQL}
+SELECT ClusterLabel, CustomerID, Recency, Frequency, Monetary,
+  row_number() OVER w AS value_position,
+  CAST(ntile(10) OVER w AS INTEGER) AS decile,
+  count(*) OVER (PARTITION BY ClusterLabel) AS segment_customers
+FROM assigned
+WINDOW w AS (PARTITION BY ClusterLabel ORDER BY Monetary DESC NULLS LAST, CustomerID)"""
