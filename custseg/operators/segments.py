@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custseg.schema import CUSTOMER_ID, DESCRIPTION
+from custseg.functions.text import country_spelling
+from custseg.schema import COUNTRY, CUSTOMER_ID, DESCRIPTION
 
 LABEL = "ClusterLabel"
 
@@ -128,3 +129,34 @@ def monthly_trends(labelled_snapshots: DataFrame) -> DataFrame:
         for name in ("recency", "frequency", "monetary")
     ]
     return monthly.select("as_of", LABEL, "customers", "avg_recency", "avg_frequency", "avg_monetary", *changes)
+
+
+def country_mix(lines: DataFrame, labelled: DataFrame, keep=None) -> DataFrame:
+    """Lines and customers per (label, canonical country), with each country's share of the label's lines.
+
+    A country's canonical spelling is its most used trimmed spelling among
+    those equal but for case (ties to the smaller text), counted over all
+    lines with a country. Lines are first reduced to one row per
+    (customer, spelling), combined map-side, so a customer with a large
+    share of all lines adds a handful of rows; the spelling table is as
+    small as the number of spellings. ``keep`` stores that reduced table
+    once, as both the spelling counts and the mix read it.
+    """
+    per_customer = (
+        lines.where(F.col(COUNTRY).isNotNull())
+        .groupBy(CUSTOMER_ID, country_spelling(F.col(COUNTRY)).alias("spelling"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    if keep is not None:
+        per_customer = keep(per_customer)
+    spellings = per_customer.groupBy("spelling").agg(F.sum("n").alias("n"))
+    canonical = spellings.groupBy(F.upper("spelling").alias("country_key")).agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("spelling"))).alias("best")
+    ).select("country_key", F.col("best.spelling").alias(COUNTRY))
+    members = per_customer.join(labelled.select(CUSTOMER_ID, LABEL), CUSTOMER_ID)
+    located = members.join(canonical, F.upper(members["spelling"]) == canonical["country_key"])
+    per_customer_country = located.groupBy(LABEL, COUNTRY, CUSTOMER_ID).agg(F.sum("n").alias("n"))
+    mix = per_customer_country.groupBy(LABEL, COUNTRY).agg(
+        F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).alias("customers")
+    )
+    return mix.withColumn("line_share", F.col("lines") / F.sum("lines").over(Window.partitionBy(LABEL)))

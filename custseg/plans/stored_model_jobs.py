@@ -465,3 +465,35 @@ SELECT ClusterLabel, CustomerID, Recency, Frequency, Monetary,
   count(*) OVER (PARTITION BY ClusterLabel) AS segment_customers
 FROM assigned
 WINDOW w AS (PARTITION BY ClusterLabel ORDER BY Monetary DESC NULLS LAST, CustomerID)"""
+
+
+def country_mix_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and customers per canonical country within each segment of the model in force.
+
+    Counts every line of a labelled customer that names a country (as the
+    product counts do); ``Unspecified`` is kept as typed. ``line_share`` is
+    the country's part of the segment's lines.
+    """
+    labelled, _ = scored_customers(spark, data_dir)
+    return segments.country_mix(invoice_lines(spark, data_dir), labelled, keep=materialise)
+
+
+COUNTRY_MIX_PER_SEGMENT_SQL = rf"""WITH {ASSIGN_CTE_SQL},
+spelled AS (
+  SELECT CustomerID, trim(regexp_replace(Country, '[\t\n\x0B\f\r ]+', ' ', 'g')) AS spelling
+  FROM invoice_lines WHERE Country IS NOT NULL
+),
+spellings AS (SELECT spelling, count(*) AS n FROM spelled GROUP BY spelling),
+canonical AS (
+  SELECT country_key, spelling AS Country FROM (
+    SELECT upper(spelling) AS country_key, spelling,
+      row_number() OVER (PARTITION BY upper(spelling) ORDER BY n DESC, spelling) AS pick
+    FROM spellings
+  ) WHERE pick = 1
+),
+mix AS (
+  SELECT a.ClusterLabel, c.Country, count(*) AS lines, count(DISTINCT s.CustomerID) AS customers
+  FROM spelled s JOIN assigned a ON s.CustomerID = a.CustomerID JOIN canonical c ON c.country_key = upper(s.spelling)
+  GROUP BY ALL
+)
+SELECT ClusterLabel, Country, lines, customers, lines / sum(lines) OVER (PARTITION BY ClusterLabel) AS line_share FROM mix"""

@@ -48,6 +48,7 @@ CASES = [
     (stored_model_jobs.monthly_segment_sizes, stored_model_jobs.MONTHLY_SEGMENT_SIZES_SQL),
     (stored_model_jobs.segment_rfm_trends, stored_model_jobs.SEGMENT_RFM_TRENDS_SQL),
     (stored_model_jobs.customer_value_deciles, stored_model_jobs.CUSTOMER_VALUE_DECILES_SQL),
+    (stored_model_jobs.country_mix_per_segment, stored_model_jobs.COUNTRY_MIX_PER_SEGMENT_SQL),
     (training_jobs.train_segments, training_jobs.TRAIN_SEGMENTS_SQL),
     (training_jobs.kmeans_centres, training_jobs.KMEANS_CENTRES_SQL),
     (training_jobs.segment_report, training_jobs.SEGMENT_REPORT_SQL),
@@ -67,6 +68,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "invoice_quality_report", "snapshot_raw_lines", "customer_rfm", "monthly_rfm_snapshots", "rfm_zscores",
     "canonical_descriptions", "assign_stored_segments", "segment_product_counts", "recommend_product_stored_model",
     "segment_migration", "model_version_drift", "train_segments", "segment_rfm_trends", "customer_value_deciles",
+    "country_mix_per_segment",
 }]
 
 
