@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custseg.llm import bpe
 from custseg.llm.repeats import remove_repeats
 from custseg.sources.tables import read_table
 
@@ -16,3 +19,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "spans"
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level BPE file and decode it again: token count and digests.
+
+    `tokenizer` is the vocabulary file; by default byte_bpe_50k.json in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = bpe.Vocabulary.read(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
