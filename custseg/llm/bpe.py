@@ -20,13 +20,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from custseg.llm.word_keys import slices, text_buffers
+
 #: How byte-level vocabularies split text into words: English endings, letters, digits, other signs, white space.
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters of words that a task remembers; beyond it, it starts anew.
-REMEMBERED_CHARS = 16 << 20
+REMEMBERED_CHARS = 4 << 20
+#: Bytes of text that are encoded together.
+BATCH_BYTES = 12 << 20
 #: A pair of symbols as one number: left * PAIR + right.
 PAIR = 1 << 32
 
@@ -259,8 +263,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            found = shared.value.encoder.encode(table[text])
-            yield pa.RecordBatch.from_arrays([*table.columns, found], names=[*table.schema.names, ids])
+            for first, last in slices(text_buffers(table[text])[1], BATCH_BYTES):
+                part = table.slice(first, last - first)
+                found = shared.value.encoder.encode(part[text])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
 
     return docs.mapInArrow(batches, schema)
 

@@ -92,11 +92,11 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), ends
 
 
-def slices(offsets: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of texts that hold about SLICE_BYTES each."""
+def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """Ranges of texts that hold `size` bytes each at most, or one longer text."""
     cuts = [0]
     while cuts[-1] < len(offsets) - 1:
-        cut = int(np.searchsorted(offsets, offsets[cuts[-1]] + SLICE_BYTES, side="right")) - 1
+        cut = int(np.searchsorted(offsets, offsets[cuts[-1]] + size, side="right")) - 1
         cuts.append(max(cut, cuts[-1] + 1))
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
