@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.llm import bpe
+from custseg.llm.jaccard import similarity_classes
 from custseg.llm.repeats import remove_repeats
 from custseg.sources.tables import read_table
 
@@ -38,3 +39,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return bpe.decode(encoded, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the size of its set of five-word shingles and the smallest document that it is
+    connected to by links of 75 per cent Jaccard similarity or more."""
+    return similarity_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))

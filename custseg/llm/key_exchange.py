@@ -45,6 +45,12 @@ def bucket_slices(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]
             yield int(of_key[first]), slice(first, last)
 
 
+def no_requests() -> pa.Table:
+    """What a chunk without texts asks."""
+    kinds = {CHUNK: pa.int64(), "bucket": pa.int32(), "step": pa.int32(), "keys": pa.binary(), "notes": pa.binary()}
+    return pa.table({name: pa.array([], kind) for name, kind in kinds.items()})
+
+
 def requests(chunk: int, step: int, keys: np.ndarray, notes: np.ndarray, buckets: int, short: bool) -> pa.Table:
     """Rows that ask about ascending distinct keys. `short` sends the low half of each key only:
     a few keys then look alike, which is harmless where a later step compares them in full."""

@@ -108,7 +108,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     def ask_repeats(table: pa.Table, anchored: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return pa.Table.from_pylist([], kx_schema)
+            return kx.no_requests()
         _, _, known, notes = candidates(words_of(table[text]), width, anchored)
         return kx.requests(table[kx.CHUNK][0].as_py(), 2, known, notes, chunks, short=False)
 
@@ -128,9 +128,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
             table = table.append_column(name, pa.array(values, kind))
         return table
 
-    kx_schema = pa.schema(
-        [(kx.CHUNK, pa.int64()), ("bucket", pa.int32()), ("step", pa.int32()), ("keys", pa.binary()), ("notes", pa.binary())]
-    )
     asked = dealt.groupBy(kx.CHUNK).applyInArrow(ask_anchors, kx.REQUEST_SCHEMA)
     anchored = kx.answered(asked, anchors, short=True)
     by_chunk = dealt.groupBy(kx.CHUNK)
