@@ -1,19 +1,18 @@
 """Exact join of documents whose sets of word shingles are similar.
 
-Jaccard distance is a metric, so distances to a few pivots bound all others. Texts that share no
-rare shingle are too far apart to link; this puts documents into cells first. In each cell, pivots
-make Voronoi regions: every document belongs to the region of its nearest pivot, and is copied to
-each other region where the triangle inequality leaves room for a link. Regions are joined in the
-same way again until no pair of unlinked documents is left to compare. A region whose documents
-are all connected already needs no more work, so a group of many near copies costs one distance
-per copy and not one per pair.
+Jaccard distance is a metric, so distances to a pivot bound those between other texts. Most texts
+have nothing in common and lie at distance 1 from each other; only texts that share a rare shingle
+can link. Each text therefore joins the regions of the pivots it shares one with. A region of
+bounded size is compared as a whole. A larger one is cut into blocks, compared block by block, and
+then joined again: texts that are connected to most others stay where they are, and each of the
+rest is copied to the blocks within the window that the triangle inequality leaves for a link.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custseg.llm import key_exchange as kx
@@ -23,8 +22,8 @@ from custseg.llm.word_keys import Words, distinct, find, mix, window_keys, words
 
 #: Words in a shingle, and the similarity in per cent from which two documents link.
 SHINGLE, SIMILARITY = 5, 75
-#: Pivots in a cell, once the first has been compared with all.
-PIVOTS = 4
+#: Texts that are compared as a whole, on average, and shingles counted at once.
+GROUP, COLUMNS = 256, 4096
 #: Counts of documents per shingle stop here; they only order the shingles.
 MOST = 255
 
@@ -122,88 +121,139 @@ def rare_shingles(
     )
 
 
-def first_cells(texts: DataFrame) -> DataFrame:
-    """`cell`, `id`: texts with a rare shingle in common. Shingles with the same texts make one cell."""
-    rows = texts.where("rare is not null").select(F.explode("rare").alias("cell"), "id")
-    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"mark_{seed}") for seed in (1, 2)]
-    groups = rows.groupBy("cell").agg(F.count("id").alias("size"), *marks).where("size > 1")
-    cells = groups.groupBy("size", "mark_1", "mark_2").agg(F.min("cell").alias("cell")).select("cell")
-    return rows.join(cells, "cell")
-
-
-def with_shared_counts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the set sizes `n_a`, `n_b` and `both`, the size of the intersection."""
-    for side in ("a", "b"):
-        packed = texts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shared").alias(f"set_{side}"))
-        pairs = pairs.join(packed, side)
-
-    def count(batches):
-        for batch in batches:
-            sets = zip(batch["set_a"], batch["set_b"], strict=True)
-            both = [
-                len(np.intersect1d(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair), assume_unique=True))
-                for pair in sets
-            ]
-            kept = [batch[c] for c in ("a", "b", "n_a", "n_b")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(both, pa.int64())], names=["a", "b", "n_a", "n_b", "both"])
-
-    kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "n_a", "n_b", "set_a", "set_b").mapInArrow(
-        count, f"a {kind}, b {kind}, n_a long, n_b long, both long"
-    )
+def pivot_regions(texts: DataFrame) -> DataFrame:
+    """`pivot`, `id`: each text in the region of every pivot that it shares a rare shingle with.
+
+    The pivot of a shingle is its text that comes first in an order that is the same for all
+    shingles, so a text has few pivots, and two texts that may link meet in a region at least.
+    """
+    rows = texts.where("rare is not null").select(F.explode("rare").alias("shingle"), "id")
+    order = F.struct(F.xxhash64(F.lit(3), "id").alias("order"), F.col("id").alias("pivot"))
+    pivots = rows.groupBy("shingle").agg(F.min(order).alias("best"), F.count("id").alias("texts")).where("texts > 1")
+    return rows.join(pivots, "shingle").select("best.pivot", "id").distinct()
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets."""
+    keys = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    known, counts = distinct(keys)
+    at = find(keys, known[counts > 1])
+    owner, at = owner[at >= 0], at[at >= 0]
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(at[-1]) + 1 if len(at) else 0, COLUMNS):
+        part = slice(*np.searchsorted(at, [first, first + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[part], at[part] - first] = 1
+        total += holds @ holds.T
+    return total.astype(np.int64)
+
+
+def spanning_links(ids: list, joined: np.ndarray) -> tuple[list, list]:
+    """Links that connect the same ids as all links of the matrix do."""
+    left, right, open_ = [], [], np.ones(len(ids), bool)
+    for start in range(len(ids)):
+        reached = [start] if open_[start] else []
+        open_[start] = False
+        for at in reached:
+            new = np.flatnonzero(joined[at] & open_)
+            open_[new] = False
+            reached += new.tolist()
+            left += [ids[at]] * len(new)
+            right += [ids[i] for i in new]
+    return left, right
+
+
+def joined_groups(members: DataFrame, texts: DataFrame, keys: list[str], similarity: int) -> DataFrame:
+    """Compare the texts of each group of bounded size: `a`, `b`, links that connect what is similar,
+    and `pivot`, `id`, `distance` to the pivot for each text in the group of its `pivot`."""
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, pivot {kind}, distance double"
+
+    def compare(table: pa.Table) -> pa.Table:
+        sizes, ids = table["n"].to_numpy(), table["id"].to_pylist()
+        both = common_counts([np.frombuffer(s.as_buffer(), np.uint64) for s in table["shared"]])
+        union = sizes[:, None] + sizes[None, :] - both
+        left, right = spanning_links(ids, 100 * both >= similarity * union)
+        pivot = table["pivot"][0].as_py()
+        near = 1 - (both / union)[ids.index(pivot)] if pivot in ids else np.zeros(0)
+        to_pivot = ids if len(near) else []
+        none = pa.nulls(len(left), table["id"].type)
+        return pa.table(
+            {
+                "a": pa.chunked_array([pa.array(left, none.type), pa.array(to_pivot, none.type)]),
+                "b": pa.chunked_array([pa.array(right, none.type), pa.nulls(len(to_pivot), none.type)]),
+                "pivot": pa.chunked_array([none, pa.array([pivot] * len(to_pivot), none.type)]),
+                "distance": pa.chunked_array([pa.nulls(len(left), pa.float64()), pa.array(near, pa.float64())]),
+            }
+        )
 
+    packed = texts.where("shared is not null").select("id", "n", "shared")
+    return members.join(packed, "id").groupBy(*keys).applyInArrow(compare, schema)
 
-def pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
+def across_blocks(measured: DataFrame, labels: DataFrame, similarity: int) -> DataFrame:
+    """Groups for the texts of a large region that its blocks left unconnected.
 
-def chosen_pivots(members: DataFrame, count: int) -> DataFrame:
-    """Up to `count` pivots of each cell. The order is the same in all cells, so that cells with the
-    same documents choose the same pivots."""
-    order = F.struct(F.xxhash64(F.lit(3), "id").alias("order"), F.col("id").alias("pivot"))
-    slot = F.pmod(F.xxhash64(F.lit(4), "id"), F.lit(count))
-    best = members.where("inner").groupBy("cell", slot.alias("slot")).agg(F.min(order).alias("best"))
-    return best.select("cell", F.col("best.pivot").alias("pivot"))
-
-
-def regions(measured: DataFrame, similarity: int) -> DataFrame:
-    """Members of the Voronoi region of each pivot: `inner` for the documents nearest to it, the
-    others if they may link with one of those. Pivots are done: they were compared with all."""
-    nearest = F.min(F.struct("distance", "pivot")).alias("nearest")
-    best = measured.groupBy("cell", "id").agg(nearest, F.max(F.expr("id = pivot")).alias("done")).where("not done")
-    window = F.col("nearest.distance") + 2 * (1 - similarity / 100) + 1e-9
-    return (
-        measured.join(best, ["cell", "id"])
-        .where(F.col("distance") <= window)
-        .select(
-            F.xxhash64("cell", "pivot").alias("cell"),
-            "id",
-            (F.col("inner") & (F.col("pivot") == F.col("nearest.pivot"))).alias("inner"),
-        )
+    The texts connected to most others stay in blocks by their distance to the pivot. Each other
+    text is copied to the blocks at a distance where the triangle inequality allows a link.
+    """
+    reach = 1 - similarity / 100
+    rows = measured.join(labels, measured["id"] == labels["node"]).select(
+        "pivot", "id", "label", F.floor(F.col("distance") / reach + 1e-9).alias("ring")
     )
+    by_label = rows.groupBy("pivot", "label").count()
+    main = by_label.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("all"))
+    main = main.select("pivot", F.col("main.label").alias("main"), (F.col("all") - F.col("main.count")).alias("others"))
+    rows = rows.join(main.where("others > 0"), "pivot").withColumn("apart", F.expr("label <> main"))
+    rings = rows.groupBy("pivot", "ring").agg(F.ceil(F.count("id") / GROUP).alias("blocks"))
+    parts = F.ceil(F.col("others") / GROUP)
+    stay = (
+        rows.join(rings, ["pivot", "ring"])
+        .withColumn("block", F.pmod(F.xxhash64(F.lit(5), "id"), "blocks"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    )
+    copied = (
+        rows.where("apart")
+        .withColumn("part", F.pmod(F.xxhash64(F.lit(6), "id"), parts))
+        .withColumn("ring", F.explode(F.expr("array(ring - 1, ring, ring + 1)")))
+        .join(rings, ["pivot", "ring"])
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    )
+    columns = ["pivot", "ring", "block", "part", "id"]
+    return stay.select(*columns).union(copied.select(*columns)).distinct()
 
 
 def linked_texts(texts: DataFrame, scratch: Scratch, similarity: int) -> DataFrame:
-    """`node`, `label`: the smallest id connected by links, for each text that may have any."""
-    labels = texts.where("rare is not null").select(F.col("id").alias("node"), F.col("id").alias("label"))
-    labels = scratch.keep(labels)
-    members, pivots = first_cells(texts).withColumn("inner", F.lit(True)), 1
-    while True:
-        named = members.join(labels, members["id"] == labels["node"]).select("cell", "id", "inner", "label")
-        named = scratch.keep(named)
-        cells = named.groupBy("cell").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("inner").alias("open"))
-        members = scratch.keep(named.drop("label").join(cells.where("open and low < high").select("cell"), "cell"))
-        if members.isEmpty():
-            return labels
-        tests = members.join(chosen_pivots(members, pivots), "cell")
-        pairs = tests.where("id <> pivot").select(*pair("id", "pivot")).distinct()
-        counted = scratch.keep(with_shared_counts(pairs, texts))
-        links = counted.where(F.expr(f"100 * both >= {similarity} * (n_a + n_b - both)"))
-        moved = relabel(relabel(links.select("a", "b"), "a", labels), "b", labels)
-        labels = scratch.keep(relabel(labels, "label", connected_components(moved, scratch)))
-        distance = F.expr("1 - both / (n_a + n_b - both)")
-        measured = tests.select("*", *pair("id", "pivot")).join(counted.select("a", "b", distance.alias("distance")), ["a", "b"], "left")
-        members, pivots = regions(measured.fillna(0.0, ["distance"]), similarity), PIVOTS
+    """`node`, `label`: the smallest id connected by links, for each text that has any."""
+    regions = scratch.keep(pivot_regions(texts))
+    sizes = regions.groupBy("pivot").agg(F.ceil(F.count("id") / GROUP).alias("blocks"))
+    placed = regions.join(sizes, "pivot").withColumn("block", F.pmod(F.xxhash64(F.lit(5), "id"), "blocks"))
+    everywhere = sizes.where("blocks > 1").select(
+        "pivot", F.col("pivot").alias("id"), "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    )
+    members = placed.unionByName(everywhere).distinct()
+    found = scratch.keep(joined_groups(members, texts, ["pivot", "block"], similarity))
+    links = found.where("b is not null").select("a", "b")
+    labels = connected_components(links, scratch)
+    large = found.where("b is null").select("pivot", F.col("a").alias("id"), "distance").distinct()
+    large = large.join(sizes.where("blocks > 1").select("pivot"), "pivot")
+    alone = large.select(F.col("id").alias("node")).distinct().join(labels, "node", "left_anti")
+    groups = across_blocks(large, labels.union(alone.select("node", F.col("node").alias("label"))), similarity)
+    more = joined_groups(groups, texts, ["pivot", "ring", "block", "part"], similarity).where("b is not null").select("a", "b")
+    return relabelled(labels, scratch.keep(more), scratch)
+
+
+def relabelled(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The labels after more links."""
+    if links.isEmpty():
+        return labels
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(labels, "node", "left_anti")
+    labels = labels.union(nodes.select("node", F.col("node").alias("label")))
+    moved = relabel(relabel(links, "a", labels), "b", labels)
+    return relabel(labels, "label", connected_components(moved, scratch))
 
 
 def similarity_classes(
