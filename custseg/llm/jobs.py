@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custseg.llm import bpe
+from custseg.llm import bpe, chat, hosts
+from custseg.llm.decontamination import contaminated
 from custseg.llm.jaccard import similarity_classes
+from custseg.llm.quality_rules import with_verdicts
 from custseg.llm.repeats import remove_repeats
 from custseg.sources.tables import read_table
 
@@ -45,3 +47,51 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its set of five-word shingles and the smallest document that it is
     connected to by links of 75 per cent Jaccard similarity or more."""
     return similarity_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations given by turn (conv_id, turn, role, text) for training, and read them back:
+    per conversation, its turns and digests of the turns and of what the loss covers."""
+    record = F.to_variant_object(F.struct("turn", "role", "text"))
+    texts = chat.formatted(chat.canonical_turns(turns, "conv_id", record), "conv_id")
+    loss = F.filter("segments", lambda s: s["loss"])
+    read = texts.select(
+        "conv_id",
+        F.array_join(F.col("segments.text"), "").alias("formatted"),
+        F.array_join(F.transform(loss, lambda s: chat.unescaped(s["text"])), "").alias("learned"),
+    ).withColumn("turns", chat.read_back(F.col("formatted")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the measures that the quality rules use and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_verdicts(docs).drop("text")
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark passages, with the items and the number of matching windows."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every crawled page by address rules and the reputation of its host.
+
+    A page's address ends in the number of the document that it shows; a page counts as good if that
+    document is labelled as of high quality and not toxic.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels")
+    host, path = hosts.host_and_path(F.col("url"))
+    shown = pages.select(host.alias("host"), F.regexp_extract(path, r"/(\d{1,18})(?:\D|$)", 1).try_cast("long").alias("doc_id"))
+    good = F.expr("cast(quality = 1 and toxic = 0 as int)").alias("good")
+    return hosts.judge(pages, shown.join(labels, "doc_id").select("host", good))
