@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import os
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custseg.llm import bpe, chat, hosts
+from custseg.llm import bpe, chat, hosts, quality_model, toxicity
 from custseg.llm.decontamination import contaminated
 from custseg.llm.jaccard import similarity_classes
+from custseg.llm.labelled import scored, training_texts
 from custseg.llm.quality_rules import with_verdicts
 from custseg.llm.repeats import remove_repeats
+from custseg.llm.sharding import shards_by_size
 from custseg.sources.tables import read_table
 
+#: The chance from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of 35 words or more that occur elsewhere too,
@@ -95,3 +101,38 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = pages.select(host.alias("host"), F.regexp_extract(path, r"/(\d{1,18})(?:\D|$)", 1).try_cast("long").alias("doc_id"))
     good = F.expr("cast(quality = 1 and toxic = 0 as int)").alias("good")
     return hosts.judge(pages, shown.join(labels, "doc_id").select("host", good))
+
+
+def held_out_fold(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training, by the checksum of its number."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def trained(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, model: ModuleType):
+    """A model of the label, learned from documents that are not held out."""
+    known = labels.where(~held_out & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
+    share = known.agg(F.avg("label")).first()[0]
+    return model.train(training_texts(docs, known, model.TRAINING_TEXTS), 0.5 if share is None else share)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of high quality; a fifth of the documents is never learned from."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), held_out_fold(5, 0)
+    model = trained(docs, read_table(spark, data_dir, "labels"), "quality", held_out, quality_model)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored(docs, model.score).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic; a third of the documents is never learned from."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), held_out_fold(3, 1)
+    model = trained(docs, read_table(spark, data_dir, "labels"), "toxic", held_out, toxicity)
+    predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    return scored(docs, model.score).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal size, with their place in the shard."""
+    return shards_by_size(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
