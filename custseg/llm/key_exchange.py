@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: UTF-8 bytes of text in a chunk, on average; a longer text has a chunk nearly to itself.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 
 CHUNK = "__chunk"
 REQUEST_SCHEMA = f"{CHUNK} long, bucket int, step int, keys binary, notes binary"
