@@ -5,14 +5,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# day/month/year hour:minute; day, month and hour with one or two digits,
+# day/month/year hour:minute, or month first; day, month and hour with one or two digits,
 # minutes with two, year with four digits or two (meaning 2000 + yy).
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/(\d{4}|\d{2}) \d{1,2}:\d{2}$"
+DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/([0-9]{4}|[0-9]{2}) [0-9]{1,2}:[0-9]{2}\z"
 
 
-def parse_day_first(text: Column) -> Column:
+def parse_day_first(text: Column, month_first: bool = False) -> Column:
     """Read ``d/M/yyyy H:mm`` (or a two-digit year) as a local timestamp.
 
+    With ``month_first``, the text is read as ``M/d/yyyy H:mm`` instead.
+
     The whole text must match, and the parts must form a real calendar date
     and time; anything else, including null and empty text, gives null.
     Month-first text is not detected. One regex match validates the shape and
@@ -22,6 +24,8 @@ def parse_day_first(text: Column) -> Column:
     cut = F.substring_index
     day = cut(text, "/", 1)
     month = cut(cut(text, "/", 2), "/", -1)
+    if month_first:
+        day, month = month, day
     year = cut(cut(text, " ", 1), "/", -1)
     hour = cut(cut(text, " ", -1), ":", 1)
     minute = cut(text, ":", -1)
@@ -30,7 +34,7 @@ def parse_day_first(text: Column) -> Column:
     stamp = F.try_make_timestamp_ntz(
         y, month.try_cast("int"), day.try_cast("int"), hour.try_cast("int"), minute.try_cast("int"), F.lit(0)
     )
-    return F.when(text.rlike(DAY_FIRST_PATTERN), stamp)
+    return F.when(text.rlike(DATE_PATTERN), stamp)
 
 
 def calendar_days(later: Column, earlier: Column) -> Column:

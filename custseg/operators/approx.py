@@ -10,18 +10,17 @@ from custseg.schema import CUSTOMER_ID, FEATURES, INVOICE_NO
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def approx_frequency(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Distinct invoices per customer estimated with HyperLogLog++.
-
-    Each task keeps one sketch per customer and the sketches are merged
-    after the shuffle, so memory per customer is fixed however long the
-    history: at ``rsd`` 0.02 a sketch is 4,096 registers (about 3 KB); 0.01
-    would quadruple that. Small counts use linear counting and are nearly
-    exact. Repeated lines cannot raise a distinct count.
+def approx_frequency(complete: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Distinct invoices per customer estimated with HyperLogLog sketches.
+
+    A sketch starts as a short list and grows to 2 ** ``lg_registers``
+    registers at most, so customers with few invoices add little to the
+    shuffle and memory per customer stays bounded. Repeated lines cannot
+    raise a distinct count.
     """
-    return complete.groupBy(CUSTOMER_ID).agg(
-        F.greatest(F.approx_count_distinct(INVOICE_NO, rsd), F.lit(1)).cast("double").alias("frequency_estimate")
-    )
+    sketch = F.hll_sketch_agg(INVOICE_NO, F.lit(lg_registers))
+    estimate = F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("double")
+    return complete.groupBy(CUSTOMER_ID).agg(estimate.alias("frequency_estimate"))
 
 
 def approx_quantiles(rfm: DataFrame, quantiles: list[float] = DECILES, accuracy: int = 10000) -> DataFrame:

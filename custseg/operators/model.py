@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from custseg.functions.vectors import nearest, squared_distance
 from custseg.schema import CUSTOMER_ID, FEATURES, MODEL_SCHEMA
 
-# Largest k a stored model may have; models are collected to the driver and
-# compiled into expressions, so their size must stay bounded.
-MAX_CENTRES = 4096
 
 
 @dataclass
@@ -138,10 +135,8 @@ def latest_version_rows(centres: DataFrame, require_complete: bool = False) -> D
 
 
 def load_model(centres: DataFrame, require_complete: bool = False) -> SegmentModel:
-    """Collect the model in force to the driver (at most MAX_CENTRES rows)."""
-    rows = latest_version_rows(centres, require_complete).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"a model with more than {MAX_CENTRES} centres is not supported")
+    """The model in force; its centres, one row each, become part of the scoring plan."""
+    rows = latest_version_rows(centres, require_complete).collect()
     return model_from_rows(rows)
 
 

@@ -99,13 +99,13 @@ def top_product_per_label(counts: DataFrame) -> DataFrame:
 def recommend(valued: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Most frequent description among raw lines of the best segment.
 
-    Only customers of the best label take part: their ids are a semi-join
-    filter on the lines, applied before the (customer, description)
-    pre-aggregation. The best label is a one-row table.
+    Only customers of the best label take part: lines of others are dropped
+    by a semi-join before anything is counted. The best label is a one-row
+    table.
     """
     best = best_segment(valued)
     members = labels.join(F.broadcast(best.select(LABEL)), LABEL, "left_semi")
-    counts = product_counts(lines, members)
+    counts = product_counts(lines.join(members.select(CUSTOMER_ID), CUSTOMER_ID, "left_semi"), members)
     top = top_product_per_label(counts)
     return best.join(top, LABEL, "inner").select(LABEL, "Total_Value", DESCRIPTION, "count")
 

@@ -1,9 +1,8 @@
 """Reading export folders by format, with fallback locations.
 
-``read_exports`` picks the reader from a format name: ``csv`` reads CSV
-files with the declared export schema, ``excel`` (any case) reads every
-``.xlsx`` workbook in the folder with the task-side decoder. Unknown names
-are rejected. ``read_first_existing`` tries locations in order and moves on
+``read_exports`` picks the files from a format name: ``csv`` or ``excel`` (any
+case). Both go through the decoder of the drop folder, so the same records are
+valid everywhere. Unknown names are rejected. ``read_first_existing`` tries locations in order and moves on
 only when a location does not exist.
 """
 
@@ -13,19 +12,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custseg.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from custseg.schema import SOURCE_COLUMNS
 from custseg.sources import landing
-from custseg.sources.delimited import read_csv
 
-READERS = ("csv", "excel")
+PATTERNS = {"csv": "*.[cC][sS][vV]", "excel": "*.[xX][lL][sS][xX]"}
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Records of every workbook under ``path`` (recursively), one task per file."""
+def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Valid records of every matching file under ``path`` (recursively), one task per file."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .option("pathGlobFilter", pattern)
         .load(path)
         .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
     )
@@ -34,11 +32,9 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     kind = fmt.lower()
-    if kind == "csv":
-        return read_csv(spark, path, SOURCE_SCHEMA)
-    if kind == "excel":
-        return read_workbooks(spark, path)
-    raise ValueError(f"unknown export format {fmt!r}; expected one of {', '.join(READERS)}")
+    if kind in PATTERNS:
+        return read_files(spark, path, PATTERNS[kind])
+    raise ValueError(f"unknown export format {fmt!r}; expected one of {', '.join(PATTERNS)}")
 
 
 def _missing(exc: AnalysisException) -> bool:

@@ -94,14 +94,12 @@ def test_model_scoring_uses_its_own_scaler_and_zero_fallback(spark):
     assert got == {1: 0, 2: 1, 3: 1}
 
 
-def test_spark_and_driver_merges_agree(spark, monkeypatch):
+def test_partitioning_does_not_change_the_fit(spark):
     df, _ = blobs(spark)
-    df = df.repartition(3)
-    on_driver = kmeans.lloyd_many(df, Z, [2, 4], rounds=5)
-    monkeypatch.setattr(kmeans, "DRIVER_MERGE_ROWS", 0)
-    in_spark = kmeans.lloyd_many(df, Z, [2, 4], rounds=5)
+    one = kmeans.lloyd_many(df.repartition(1), Z, [2, 4], rounds=5)
+    many = kmeans.lloyd_many(df.repartition(3), Z, [2, 4], rounds=5)
     for k in (2, 4):
-        assert on_driver[k].members == in_spark[k].members
-        assert on_driver[k].cost == pytest.approx(in_spark[k].cost)
-        for a, b in zip(on_driver[k].centres, in_spark[k].centres):
+        assert one[k].members == many[k].members
+        assert one[k].cost == pytest.approx(many[k].cost)
+        for a, b in zip(one[k].centres, many[k].centres):
             assert a == pytest.approx(b)

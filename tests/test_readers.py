@@ -6,7 +6,7 @@ import pytest
 
 from custseg.plans import segment_sql, stored_model_jobs
 from custseg.schema import LINE_SCHEMA
-from custseg.sources import delimited, readers
+from custseg.sources import delimited, exports, readers
 from tests.oracle import rows_of
 from tests.test_ingest import CSV_TEXT, HEADER, _workbook
 
@@ -38,7 +38,8 @@ def test_read_exports_by_format(spark, tmp_path):
     workbook_rows = readers.read_exports(spark, "Excel", str(xlsx_dir)).collect()
     assert [(r["InvoiceNo"], r["CustomerID"]) for r in workbook_rows] == [("1", 7)]
     csv_rows = readers.read_exports(spark, "csv", str(csv_dir)).collect()
-    assert len(csv_rows) == 5
+    accepted = [r for r in exports.read_csv(CSV_TEXT.encode()) if r["status"] == "ok"]
+    assert sorted(str(r["InvoiceNo"]) for r in csv_rows) == sorted(str(r["InvoiceNo"]) for r in accepted)
     with pytest.raises(ValueError):
         readers.read_exports(spark, "json", str(csv_dir))
 
@@ -49,7 +50,7 @@ def test_read_first_existing(spark, tmp_path):
     (real / "a.csv").write_text(CSV_TEXT.replace("\ufeff", ""), encoding="utf-8")
     missing = str(tmp_path / "outbox")
     got = readers.read_first_existing(spark, "csv", [missing, str(real)])
-    assert got.count() == 5
+    assert got.count() == sum(r["status"] == "ok" for r in exports.read_csv(CSV_TEXT.encode()))
     with pytest.raises(FileNotFoundError, match="outbox"):
         readers.read_first_existing(spark, "csv", [missing, str(tmp_path / "nowhere")])
 
