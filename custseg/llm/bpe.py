@@ -12,7 +12,6 @@ import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -105,11 +104,6 @@ class Vocabulary:
             special,
         )
 
-    @cached_property
-    def encoder(self) -> Encoder:
-        """One encoder for all tasks that a worker process runs, with the words it has met."""
-        return Encoder(self)
-
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 for pairs that never merge."""
         pairs = left * PAIR + right
@@ -262,10 +256,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
         for table in tables:
             for first, last in slices(text_buffers(table[text])[1], BATCH_BYTES):
                 part = table.slice(first, last - first)
-                found = shared.value.encoder.encode(part[text])
+                found = encoder.encode(part[text])
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
 
     return docs.mapInArrow(batches, schema)
