@@ -51,7 +51,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     vocabulary = bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    tokens = bpe.encode_and_decode(docs, vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return tokens.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", intact.alias("intact"))
 

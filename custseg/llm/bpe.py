@@ -246,6 +246,21 @@ def with_column(docs: DataFrame, name: str, kind: T.DataType) -> tuple[DataFrame
     return docs, T.StructType([*docs.schema.fields, T.StructField(name, kind)])
 
 
+def encoded_batches(tables: Iterator[pa.RecordBatch], vocabulary: Vocabulary, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the token ids of their texts, in slices of bounded size."""
+    encoder = Encoder(vocabulary)
+    for table in tables:
+        for first, last in slices(text_buffers(table[text])[1], BATCH_BYTES):
+            part = table.slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([*part.columns, encoder.encode(part[text])], names=[*part.schema.names, ids])
+
+
+def decoded_batches(tables: Iterator[pa.RecordBatch], vocabulary: Vocabulary, ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    """The batches with the texts of their token ids."""
+    for table in tables:
+        yield pa.RecordBatch.from_arrays([*table.columns, decode_ids(table[ids], vocabulary)], names=[*table.schema.names, text])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """`docs` with the token ids of each text in column `ids` (replaced if it exists).
 
@@ -254,16 +269,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     """
     docs, schema = with_column(docs, ids, T.ArrayType(T.IntegerType()))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        for table in tables:
-            for first, last in slices(text_buffers(table[text])[1], BATCH_BYTES):
-                part = table.slice(first, last - first)
-                found = encoder.encode(part[text])
-                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, ids])
-
-    return docs.mapInArrow(batches, schema)
+    return docs.mapInArrow(lambda tables: encoded_batches(tables, shared.value, text, ids), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -273,10 +279,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", t
     """
     encoded, schema = with_column(encoded, text, T.StringType())
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    return encoded.mapInArrow(lambda tables: decoded_batches(tables, shared.value, ids, text), schema)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """What `decode` gives after `encode`, in one pass: each task then needs one Python process
+    with the vocabulary, not two."""
+    docs, _ = with_column(docs, decoded, T.StringType())
+    docs, schema = with_column(docs, ids, T.ArrayType(T.IntegerType()))
+    schema = T.StructType([*schema.fields, T.StructField(decoded, T.StringType())])
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            found = decode_ids(table[ids], shared.value)
-            yield pa.RecordBatch.from_arrays([*table.columns, found], names=[*table.schema.names, text])
+        return decoded_batches(encoded_batches(tables, shared.value, text, ids), shared.value, ids, decoded)
 
-    return encoded.mapInArrow(batches, schema)
+    return docs.mapInArrow(batches, schema)

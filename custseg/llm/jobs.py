@@ -38,14 +38,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     vocabulary = bpe.Vocabulary.read(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, vocabulary).select(
+    return bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "token_ids",
-    )
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

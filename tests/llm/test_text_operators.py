@@ -86,7 +86,9 @@ def test_tokens_equal_the_library(docs):
     own = {**texts(), 70: "aaaaaaa <|endoftext|>  b\x1c \x85 ½ 12’s it's\n\n "}
     rows = docs.sparkSession.createDataFrame([*own.items()], "doc_id long, text string")
     vocabulary = bpe.Vocabulary.read(path)
-    for row in bpe.decode(bpe.encode(rows, vocabulary), vocabulary).collect():
+    apart, together = bpe.decode(bpe.encode(rows, vocabulary), vocabulary), bpe.encode_and_decode(rows, vocabulary)
+    assert sorted(map(str, apart.collect())) == sorted(map(str, together.collect()))
+    for row in together.collect():
         text = own[row["doc_id"]] or ""
         assert row["token_ids"] == library.encode(text, add_special_tokens=False).ids
         assert row["decoded"] == text
