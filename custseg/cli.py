@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custseg.plans import (
     approx_jobs,
+    campaign_jobs,
     incremental_jobs,
     ingest_jobs,
     line_jobs,
@@ -37,7 +38,7 @@ JOBS = {
     rfm_jobs: [
         "invoice_line_counts", "customer_recency", "customer_frequency", "customer_monetary", "customer_rfm",
         "customer_rfm_joined", "customer_rfm_as_of", "monthly_rfm_snapshots", "rfm_features", "scaler_stats",
-        "rfm_zscores", "invoice_summary", "canonical_descriptions",
+        "rfm_zscores", "invoice_summary", "canonical_descriptions", "rfm_from_deliveries",
     ],
     stored_model_jobs: [
         "load_latest_model", "assign_stored_segments", "stored_model_cost", "segment_cost_breakdown",
@@ -52,6 +53,7 @@ JOBS = {
     ],
     ingest_jobs: ["ingest_csv_files", "ingest_workbooks", "ingest_by_format", "read_with_fallback", "landing_file_inventory"],
     approx_jobs: ["approx_customer_frequency", "approx_rfm_quantiles", "approx_top_products", "sampled_segment_profile"],
+    campaign_jobs: ["cohort_retention", "recommend_unbought_product"],
     incremental_jobs: ["upsert_customer_rfm"],
     segment_sql: ["recommend_product_sql"],
 }

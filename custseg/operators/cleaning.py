@@ -61,6 +61,15 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     ).select(*LINE_COLUMNS, "copies")
 
 
+def lines_in_force(deliveries: DataFrame) -> DataFrame:
+    """Each line (source file and line number) as its latest delivery has it.
+
+    Equal lines under different numbers are different purchases and all stay.
+    """
+    latest = F.max_by(F.struct(*SOURCE_COLUMNS), "delivered_at").alias("line")
+    return deliveries.groupBy("source_file", "line_no").agg(latest).select("source_file", "line_no", "line.*")
+
+
 QUALITY_MEASURES = (
     ["lines"]
     + [f"null_{c}" for c in SOURCE_COLUMNS]

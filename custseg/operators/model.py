@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 from custseg.functions.vectors import nearest, squared_distance
 from custseg.schema import CUSTOMER_ID, FEATURES, MODEL_SCHEMA
 
-
-
 @dataclass
 class SegmentModel:
     feature_names: list[str]
@@ -147,9 +147,25 @@ def features_of(model: SegmentModel) -> list[str]:
     return model.feature_names
 
 
+def valid_customers(rfm: DataFrame, model: SegmentModel) -> DataFrame:
+    """The customers that the model's policy lets through when one of its features is missing.
+
+    ``zero`` keeps them (they are scored as zeros), ``skip`` drops them and
+    ``error`` fails the job.
+    """
+    missing = reduce(or_, [F.col(name).isNull() for name in features_of(model)])
+    if model.on_invalid == "zero":
+        return rfm
+    if model.on_invalid == "skip":
+        return rfm.where(~missing)
+    if model.on_invalid == "error":
+        return rfm.where(F.when(missing, F.raise_error(F.lit("a customer has a missing feature"))).otherwise(F.lit(True)))
+    raise ValueError(f"unknown on_invalid policy: {model.on_invalid}")
+
+
 def score(rfm: DataFrame, model: SegmentModel) -> DataFrame:
     """Add ``ClusterLabel`` and ``d2`` (squared distance to its centre)."""
-    features_of(model)
+    rfm = valid_customers(rfm, model)
     best = model.nearest(model.customer_z())
     return rfm.withColumn("_best", best).select(
         *rfm.columns,

@@ -92,8 +92,8 @@ def customer_activity(priced: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_activity(activity: DataFrame, anchor: Column | None = None) -> DataFrame:
-    """Turn customer activity into the RFM table.
+def rfm_from_activity(activity: DataFrame, anchor: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """Turn customer activity into the RFM table, with the columns ``also`` behind it.
 
     ``anchor`` defaults to the latest invoice over all customers, which is
     the latest invoice of all complete lines.
@@ -105,6 +105,7 @@ def rfm_from_activity(activity: DataFrame, anchor: Column | None = None) -> Data
         calendar_days(anchor, F.col("last_invoice_at")).alias("Recency"),
         "Frequency",
         "Monetary",
+        *also,
     )
 
 
@@ -174,9 +175,9 @@ def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
     Each line falls in the bucket of the first moment after its date; lines
     with no such moment, or with an unparsed date, fall in an overflow
     bucket that no snapshot includes. A snapshot is the running total over
-    the buckets before it. Lines are first reduced to (customer, bucket) and
-    (customer, invoice) aggregates, so the windows see at most one row per
-    customer and bucket. There is deliberately no filter on the parsed date
+    the buckets before it. Lines are first reduced to one row per customer,
+    invoice and bucket, which also tells where an invoice is new, and then per
+    customer and bucket, so the running totals see few rows. There is deliberately no filter on the parsed date
     before the aggregates (see ``customer_rfm_as_of``).
     """
     moments = sorted(moments)
@@ -188,13 +189,14 @@ def rfm_snapshots(lines: DataFrame, moments: list[dt.datetime]) -> DataFrame:
         bucket = F.when(d < local_moment(moments[i]), F.lit(i)).otherwise(bucket)
     bucketed = priced.select(CUSTOMER_ID, INVOICE_NO, d, TOTAL_PRICE, F.coalesce(bucket, F.lit(n)).alias("bucket"))
 
-    money = bucketed.groupBy(CUSTOMER_ID, "bucket").agg(
+    per_invoice = bucketed.groupBy(CUSTOMER_ID, INVOICE_NO, "bucket").agg(
         F.sum(TOTAL_PRICE).alias("money"), F.max(NEW_INVOICE_DATE).alias("last_at")
     )
-    first_seen = bucketed.groupBy(CUSTOMER_ID, INVOICE_NO).agg(F.min("bucket").alias("bucket"))
-    new_invoices = first_seen.groupBy(CUSTOMER_ID, "bucket").agg(F.count(F.lit(1)).alias("new_invoices"))
-    per_bucket = money.join(new_invoices, [CUSTOMER_ID, "bucket"], "full").fillna(
-        {"money": 0.0, "new_invoices": 0}
+    first_bucket = F.min("bucket").over(Window.partitionBy(CUSTOMER_ID, INVOICE_NO))
+    per_bucket = (
+        per_invoice.withColumn("new_invoice", (F.col("bucket") == first_bucket).cast("long"))
+        .groupBy(CUSTOMER_ID, "bucket")
+        .agg(F.sum("money").alias("money"), F.max("last_at").alias("last_at"), F.sum("new_invoice").alias("new_invoices"))
     )
 
     w = Window.partitionBy(CUSTOMER_ID).orderBy("bucket")

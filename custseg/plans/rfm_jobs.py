@@ -13,7 +13,7 @@ from custseg.functions.text import normalise_description
 from custseg.operators import cleaning, features, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, CUSTOMER_RFM_CTE_SQL, PRICED_LINES_SQL
 from custseg.schema import DESCRIPTION, STOCK_CODE
-from custseg.sources.tables import invoice_lines, job_dir, write_and_read
+from custseg.sources.tables import invoice_lines, job_dir, materialise, read_table, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,27 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_RFM_SQL = f"WITH {CUSTOMER_RFM_CTE_SQL} SELECT * FROM rfm"
 
 
+def rfm_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM table from exports that are sent again and corrected.
+
+    File and line number identify a line; its latest delivery counts. The
+    lines in force and the RFM table are written, replacing earlier ones.
+    """
+    out = job_dir(spark, "rfm_from_deliveries", data_dir)
+    lines = cleaning.lines_in_force(read_table(spark, data_dir, "line_deliveries"))
+    lines = write_and_read(lines, os.path.join(out, "lines_in_force"))
+    activity = materialise(rfm.customer_activity(rfm.priced_lines(lines)))
+    return write_and_read(rfm.rfm_from_activity(activity, also=("lines",)), os.path.join(out, "rfm"))
+
+
+RFM_FROM_DELIVERIES_SQL = f"""WITH invoice_lines AS (
+  SELECT * FROM line_deliveries
+  QUALIFY row_number() OVER (PARTITION BY source_file, line_no ORDER BY delivered_at DESC) = 1
+), {CUSTOMER_RFM_CTE_SQL}
+SELECT rfm.*, l.lines
+FROM rfm JOIN (SELECT CustomerID, count(*) AS lines FROM priced GROUP BY CustomerID) l USING (CustomerID)"""
+
+
 def customer_rfm_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """RFM as it stood at ``as_of``, from lines dated before it."""
     return rfm.customer_rfm_as_of(invoice_lines(spark, data_dir), as_of)
@@ -111,7 +132,7 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     logged.
     """
     out = job_dir(spark, "rfm_features", data_dir)
-    table = rfm.customer_rfm(invoice_lines(spark, data_dir))
+    table = rfm.customer_rfm(invoice_lines(spark, data_dir), keep=materialise)
     written = write_and_read(features.feature_vectors(table), os.path.join(out, "features"))
     invalid = written.where(F.col("invalid")).count()
     log.info("customers with a missing feature: %d", invalid)
@@ -132,7 +153,8 @@ FROM rfm"""
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample standard deviation of each feature over all customers."""
-    return features.scaler_stats(features.feature_vectors(rfm.customer_rfm(invoice_lines(spark, data_dir))))
+    table = rfm.customer_rfm(invoice_lines(spark, data_dir), keep=materialise)
+    return features.scaler_stats(features.feature_vectors(table))
 
 
 FEATURES_CTE_SQL = (
@@ -152,7 +174,7 @@ SELECT 'Monetary', 2, avg(f_monetary), CASE WHEN count(*) <= 1 THEN 0.0 ELSE std
 
 def rfm_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised R, F and M of every customer."""
-    return features.rfm_zscores(rfm.customer_rfm(invoice_lines(spark, data_dir)))
+    return features.rfm_zscores(rfm.customer_rfm(invoice_lines(spark, data_dir), keep=materialise))
 
 
 ZSCORES_CTE_SQL = (

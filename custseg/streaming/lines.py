@@ -37,7 +37,15 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
 
 
 def _run(stream: DataFrame, step, checkpoint: str, once: bool = True) -> None:
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    def stored_step(batch: DataFrame, batch_id: int) -> None:
+        """A step may read its batch more than once; the keyed state is then still read once."""
+        batch.persist()
+        try:
+            step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(stored_step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["invoice_lines", "landing_files", "segment_centres", "prior_segments"]
+TABLES = ["invoice_lines", "landing_files", "segment_centres", "prior_segments", "line_deliveries"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

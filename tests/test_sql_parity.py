@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from custseg.plans import incremental_jobs, line_jobs, rfm_jobs, stored_model_jobs, training_jobs
+from custseg.plans import campaign_jobs, incremental_jobs, line_jobs, rfm_jobs, stored_model_jobs, training_jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (training_jobs.segment_report, training_jobs.SEGMENT_REPORT_SQL),
     (training_jobs.recommend_product, training_jobs.RECOMMEND_PRODUCT_SQL),
     (training_jobs.train_or_reuse_model, training_jobs.TRAIN_OR_REUSE_MODEL_SQL),
+    (campaign_jobs.cohort_retention, campaign_jobs.COHORT_RETENTION_SQL),
+    (campaign_jobs.recommend_unbought_product, campaign_jobs.RECOMMEND_UNBOUGHT_PRODUCT_SQL),
+    (rfm_jobs.rfm_from_deliveries, rfm_jobs.RFM_FROM_DELIVERIES_SQL),
     (incremental_jobs.upsert_customer_rfm, incremental_jobs.UPSERT_CUSTOMER_RFM_SQL),
 ]
 
@@ -68,7 +71,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "invoice_quality_report", "snapshot_raw_lines", "customer_rfm", "monthly_rfm_snapshots", "rfm_zscores",
     "canonical_descriptions", "assign_stored_segments", "segment_product_counts", "recommend_product_stored_model",
     "segment_migration", "model_version_drift", "train_segments", "segment_rfm_trends", "customer_value_deciles",
-    "country_mix_per_segment",
+    "country_mix_per_segment", "cohort_retention", "recommend_unbought_product", "rfm_from_deliveries",
 }]
 
 
