@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,19 +27,21 @@ def is_missing(column: str) -> Column:
     return c.isNull()
 
 
-def is_complete() -> Column:
-    """True when every source column has a value (empty text counts as a value)."""
-    checks = [F.col(c).isNotNull() for c in SOURCE_COLUMNS] + [~F.isnan(F.col(UNIT_PRICE))]
+def is_complete(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
+    """True when every one of ``columns`` has a value (empty text counts as a value)."""
+    checks = [F.col(c).isNotNull() for c in columns]
+    if UNIT_PRICE in columns:
+        checks.append(~F.isnan(F.col(UNIT_PRICE)))
     return reduce(lambda a, b: a & b, checks)
 
 
-def drop_incomplete(lines: DataFrame) -> DataFrame:
-    """Keep lines with a value in all eight source columns; repeats stay.
+def drop_incomplete(lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """Keep lines with a value in all of ``columns`` (all eight of the source); repeats stay.
 
     Written as plain ``IS NOT NULL`` predicates so that they reach the
     Parquet scan as pushed filters.
     """
-    return lines.where(is_complete())
+    return lines.where(is_complete(columns))
 
 
 def with_quarantine_reason(lines: DataFrame) -> DataFrame:

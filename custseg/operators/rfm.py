@@ -10,12 +10,13 @@ over the (much smaller) customer-level aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custseg.functions.dates import calendar_days, local_moment, parse_day_first
+from custseg.functions.dates import DAY_FIRST, calendar_days, local_moment, parse_dates
 from custseg.functions.money import line_total, money_sum
 from custseg.operators.cleaning import drop_incomplete
 from custseg.schema import CUSTOMER_ID, INVOICE_DATE, INVOICE_NO, QUANTITY, UNIT_PRICE
@@ -25,9 +26,9 @@ TOTAL_PRICE = "Total_Price"
 RFM_COLUMNS = [CUSTOMER_ID, "Recency", "Frequency", "Monetary"]
 
 
-def with_invoice_date(lines: DataFrame) -> DataFrame:
-    """Add ``NewInvoiceDate``: the day-first text date as a local timestamp."""
-    return lines.withColumn(NEW_INVOICE_DATE, parse_day_first(F.col(INVOICE_DATE)))
+def with_invoice_date(lines: DataFrame, patterns: Sequence[str] = (DAY_FIRST,)) -> DataFrame:
+    """Add ``NewInvoiceDate``: the text date, day first by default, as a local timestamp."""
+    return lines.withColumn(NEW_INVOICE_DATE, parse_dates(F.col(INVOICE_DATE), patterns))
 
 
 def unparsed_date(lines_with_date: DataFrame) -> Column:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custseg.operators import campaigns, retention, rfm
+from custseg.operators import baskets, campaigns, retention, rfm
 from custseg.operators.cleaning import drop_incomplete
 from custseg.plans.sql_common import PRICED_LINES_SQL
 from custseg.plans.stored_model_jobs import ASSIGN_STORED_SEGMENTS_SQL, scored_customers
@@ -39,6 +39,28 @@ SELECT cohort, CAST(since AS INTEGER) AS months_since, customers, coalesce(activ
 FROM grid LEFT JOIN found USING (cohort, since)"""
 
 
+def product_pair_rules(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """Products that at least ``percent`` per cent of all baskets hold together, for cross-selling."""
+    products = materialise(baskets.basket_products(invoice_lines(spark, data_dir)))
+    return baskets.pair_rules(products, percent, materialise)
+
+
+PRODUCT_PAIR_RULES_SQL = """WITH items AS (
+  SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines
+  WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND Quantity > 0
+),
+total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM items),
+single AS (SELECT StockCode, count(*) AS n FROM items GROUP BY StockCode),
+pairs AS (
+  SELECT a.StockCode AS product, b.StockCode AS companion, count(*) AS baskets
+  FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode GROUP BY ALL
+)
+SELECT product, companion, baskets, baskets / total.n AS support, baskets / p.n AS confidence,
+  (baskets / p.n) / (c.n / total.n) AS lift
+FROM pairs JOIN single p ON p.StockCode = product JOIN single c ON c.StockCode = companion, total
+WHERE 100 * baskets >= total.n"""
+
+
 def recommend_unbought_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign list: each customer's most popular product of their segment that they never bought."""
     labelled, _ = scored_customers(spark, data_dir, reused=True)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custseg.functions.dates import DAY_FIRST
 from custseg.functions.text import normalise_description
 from custseg.operators import cleaning, features, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, CUSTOMER_RFM_CTE_SQL, PRICED_LINES_SQL
-from custseg.schema import DESCRIPTION, STOCK_CODE
+from custseg.schema import DESCRIPTION, SOURCE_COLUMNS, STOCK_CODE
 from custseg.sources.tables import invoice_lines, job_dir, materialise, read_table, write_and_read
 
 log = logging.getLogger(__name__)
@@ -53,18 +55,27 @@ def customer_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_MONETARY_SQL = f"WITH {CUSTOMER_RFM_CTE_SQL} SELECT CustomerID, Monetary FROM rfm"
 
 
-def build_rfm_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+def build_rfm_table(
+    spark: SparkSession,
+    lines: DataFrame,
+    path: str,
+    clean_by: Sequence[str] = SOURCE_COLUMNS,
+    date_patterns: Sequence[str] = (DAY_FIRST,),
+) -> DataFrame:
     """Write the RFM table (overwriting) and return it read back.
 
     The per-customer activity is written first (beside the table), so the
     Recency anchor is read from that small table instead of scanning the
-    lines again. The unparsed-date count is observed during the write and
-    logged.
+    lines again. The count of dates that fit no pattern is observed during
+    that write and saved beside the table too.
     """
-    dated, observation = rfm.observe_unparsed(rfm.with_invoice_date(cleaning.drop_incomplete(lines)))
-    activity = write_and_read(rfm.customer_activity(rfm.with_line_total(dated)), path.rstrip("/") + "_activity")
+    path = path.rstrip("/")
+    dated = rfm.with_invoice_date(cleaning.drop_incomplete(lines, clean_by), date_patterns)
+    dated, observation = rfm.observe_unparsed(dated)
+    activity = write_and_read(rfm.customer_activity(rfm.with_line_total(dated)), f"{path}_activity")
     written = write_and_read(rfm.rfm_from_activity(activity), path)
-    log.info("unparsed invoice dates among complete lines: %s", observation.get.get("unparsed_dates"))
+    unparsed = observation.get.get("unparsed_dates")
+    spark.createDataFrame([(unparsed,)], "unparsed_dates long").write.mode("overwrite").parquet(f"{path}_dates")
     return written
 
 

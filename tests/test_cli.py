@@ -1,5 +1,7 @@
 """The command-line runner knows every job and writes results."""
 
+import pytest
+
 from custseg import cli
 
 
@@ -13,3 +15,13 @@ def test_runs_a_job_to_an_output(spark, small_dir, tmp_path):
     out = str(tmp_path / "best")
     assert cli.main(["best_segment", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() <= 1
+
+
+def test_training_settings_come_from_the_command_line(spark, small_dir, tmp_path):
+    out = str(tmp_path / "labels")
+    args = ["--k", "2", "--rounds", "3", "--features", "Frequency", "--clean-by", "InvoiceNo", "--on-invalid", "zero"]
+    assert cli.main(["train_with_options", small_dir, "--output", out, "--force", *args]) == 0
+    labels = spark.read.parquet(out)
+    assert {r[0] for r in labels.select("ClusterLabel").distinct().collect()} == {0, 1}
+    with pytest.raises(SystemExit):
+        cli.main(["best_segment", small_dir, "--k", "2"])

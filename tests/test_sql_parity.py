@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from custseg.plans import campaign_jobs, incremental_jobs, line_jobs, rfm_jobs, stored_model_jobs, training_jobs
+from custseg.plans import campaign_jobs, incremental_jobs, line_jobs, model_review_jobs, rfm_jobs, stored_model_jobs, training_jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -57,6 +57,10 @@ CASES = [
     (campaign_jobs.cohort_retention, campaign_jobs.COHORT_RETENTION_SQL),
     (campaign_jobs.recommend_unbought_product, campaign_jobs.RECOMMEND_UNBOUGHT_PRODUCT_SQL),
     (rfm_jobs.rfm_from_deliveries, rfm_jobs.RFM_FROM_DELIVERIES_SQL),
+    (campaign_jobs.product_pair_rules, campaign_jobs.PRODUCT_PAIR_RULES_SQL),
+    (training_jobs.train_with_options, training_jobs.TRAIN_WITH_OPTIONS_SQL),
+    (model_review_jobs.backtest_saved_model, model_review_jobs.BACKTEST_SAVED_MODEL_SQL),
+    (model_review_jobs.promote_better_model, model_review_jobs.PROMOTE_BETTER_MODEL_SQL),
     (incremental_jobs.upsert_customer_rfm, incremental_jobs.UPSERT_CUSTOMER_RFM_SQL),
 ]
 
@@ -72,6 +76,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "canonical_descriptions", "assign_stored_segments", "segment_product_counts", "recommend_product_stored_model",
     "segment_migration", "model_version_drift", "train_segments", "segment_rfm_trends", "customer_value_deciles",
     "country_mix_per_segment", "cohort_retention", "recommend_unbought_product", "rfm_from_deliveries",
+    "product_pair_rules", "train_with_options", "backtest_saved_model", "promote_better_model",
 }]
 
 
