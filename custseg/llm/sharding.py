@@ -8,7 +8,7 @@ cut again in the same way, at last between single records.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,16 @@ RANGES, DRAWS = 512, 8
 CUTS = ("text_mark", "text_mark", "row_mark")
 
 
-def sampled_borders(rows: DataFrame, cut: str) -> dict[int, np.ndarray]:
-    """Quantiles of a size-weighted sample of the keys in each open range: at most RANGES * DRAWS
-    keys in all, whatever the size of the table."""
+def sampled_borders(rows: DataFrame, cut: str, parts: Iterable[int]) -> dict[int, np.ndarray]:
+    """Quantiles of a size-weighted sample of the keys in each of the open ranges `parts`: at most
+    RANGES * DRAWS keys in all, whatever the size of the table. A range that is too small to be
+    sampled has no borders and stays whole."""
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(7), "row_mark", F.lit(cut)), 11) + 1) / F.lit(float(1 << 53))
     drawn = rows.orderBy(-F.log(chance) / F.col("size"), "row_mark").limit(RANGES * DRAWS)
-    found: dict[int, list[int]] = {}
+    found: dict[int, list[int]] = {part: [] for part in parts}
     for row in drawn.select("range", cut).collect():
-        found.setdefault(row["range"], []).append(row[cut])
-    return {part: np.unique(np.sort(keys)[DRAWS // 2 :: DRAWS]) for part, keys in found.items()}
+        found[row["range"]].append(row[cut])
+    return {part: np.unique(np.sort(np.array(keys, np.int64))[DRAWS // 2 :: DRAWS]) for part, keys in found.items()}
 
 
 def cut_ranges(rows: DataFrame, cut: str, borders: dict[int, np.ndarray], ahead: int) -> DataFrame:
@@ -59,7 +60,7 @@ def balanced_ranges(docs: DataFrame, shards: int, scratch: Scratch) -> DataFrame
     before, ahead, done = {0: 0}, 1, None
     total = docs.agg(F.sum("size")).first()[0] or 0
     for cut in CUTS:
-        borders = sampled_borders(open_rows, cut)
+        borders = sampled_borders(open_rows, cut, before)
         open_rows = scratch.keep(cut_ranges(open_rows, cut, borders, ahead))
         sizes = {row["range"]: row["size"] for row in open_rows.groupBy("range").agg(F.sum("size").alias("size")).collect()}
         placed, across = {}, {}
@@ -101,7 +102,10 @@ def shards_by_size(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
         F.xxhash64(F.lit(1), content).alias("text_mark"),
         F.xxhash64(F.lit(2), key).alias("row_mark"),
     )
-    rows = scratch.keep(balanced_ranges(scratch.keep(rows), shards, scratch))
+    read = scratch.keep(rows)
+    rows = scratch.keep(balanced_ranges(read, shards, scratch))
+    if (n_placed := rows.count()) != (n_read := read.count()):
+        raise RuntimeError(f"{n_placed} rows were given to shards, but {n_read} were read")
     order = [F.col("text_mark"), F.col("row_mark"), F.col("id")]
     placed = positions_within(rows, "shard", order, keep=scratch.keep)
     return placed.select(F.col("id").alias(key), "size", "text_crc32", "shard", (F.col("position") - 1).alias("slot"))

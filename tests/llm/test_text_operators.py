@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from custseg.llm import bpe, chat, hosts, jaccard
+from custseg.llm import bpe, chat, hosts, jaccard, sharding
 from custseg.llm.decontamination import contaminated
 from custseg.llm.jaccard import similarity_classes
 from custseg.llm.quality_rules import with_verdicts
@@ -79,6 +79,15 @@ def test_shards(docs):
     assert max(sizes.values()) - min(sizes.values()) < 2 * max(r["size"] for r in rows)
 
 
+def test_shards_keep_ranges_that_are_not_sampled(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGES", 16)
+    monkeypatch.setattr(sharding, "DRAWS", 2)
+    rows = [(i, "the same text " * 20 if i % 3 == 0 else f"text {i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = shards_by_size(docs, shards=32).collect()
+    assert sorted(r["doc_id"] for r in shards) == [*range(3000)]
+
+
 def test_tokens_equal_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
