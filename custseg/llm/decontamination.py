@@ -4,6 +4,9 @@ Texts become templates: numbers, units behind numbers and capitalised names insi
 into typed placeholders, letter case and punctuation go. Windows of template words are hashed and
 joined with those of the benchmark. A stretch that matches is a copy only if its slots are
 consistent: the same original value is replaced by the same value everywhere in it.
+
+Each window of a copy holds a shorter one that starts at a multiple of a few words. Only documents
+that share such a shorter window with the benchmark are compared in full.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ LITERAL = 5
 BROADCAST_BYTES = 32 << 20
 KEY_BYTES = 64
 
+#: White space between words.
+SPACE = r"[\s\x0B]+"
 NUMBER, UNIT, NAME = "⟨n⟩", "⟨u⟩", "⟨p⟩"
 UNITS = (
     "km m cm mm miles? feet foot ft inch(?:es)? kg g mg lbs? pounds? ounces? tons? l ml lit(?:er|re)s? gallons? "
@@ -28,40 +33,80 @@ UNITS = (
 )
 
 
-def raw_words(text: Column) -> Column:
-    """Words as written, split at white space."""
-    return F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\x0B]+", " ")), " ")
+def spaced(text: Column) -> Column:
+    """The words of a text with one space between them."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " "))
+
+
+def exact_words(text: Column) -> Column:
+    """Words in lower case with their values; of all signs, only those inside numbers stay."""
+    return F.split(F.lower(F.regexp_replace(spaced(text), r"(?<!\d)[\p{P}\p{S}]+|[\p{P}\p{S}]+(?!\d)", "")), " ")
 
 
 def template_words(text: Column) -> Column:
-    """One template word for each word as written; it is empty for a word of punctuation only."""
-    text = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\x0B]+", " "))
-    text = F.regexp_replace(text, r"\d+(?:[.,:]\d+)*", NUMBER)
+    """One template word for each exact word."""
+    text = F.regexp_replace(spaced(text), r"\d+(?:[.,:]\d+)*", NUMBER)
     text = F.regexp_replace(text, f"(?<={NUMBER}) (?:{'|'.join(UNITS.split())})(?![^ .,;:!?])", f" {UNIT}")
     text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
     return F.split(F.lower(F.regexp_replace(text, r"[\p{P}\p{S}&&[^⟨⟩]]+", "")), " ")
 
 
-def windows(rows: DataFrame, size: int) -> DataFrame:
-    """`id`, `at`, `key`: the hash of each window of `size` words of column `words`."""
-    starts = F.sequence(F.lit(1), F.size("words") - size + 1)
-    keys = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, size)))
-    return rows.where(F.size("words") >= size).select("id", F.posexplode(keys).alias("at", "key"))
+#: The forms in which windows are compared.
+FORMS = {"named": template_words, "exact": exact_words}
 
 
-def benchmark_windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """`size`, `key`, `item`, `item_at`: one place for each different window with enough literal words."""
-    items = benchmark.select(F.col(item).alias("item"), template_words(F.col(text)).alias("words")).where("words[0] <> ''")
-    size = F.least(F.lit(WINDOW), F.size("words"))
-    items = items.withColumn("size", size).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
-    window = F.slice("words", F.col("at") + 1, F.col("size"))
-    literal = F.size(F.filter(window, lambda w: (w != "") & ~w.contains("⟨")))
-    return (
-        items.where(literal >= F.least(F.lit(LITERAL), F.col("size")))
-        .groupBy("size", F.xxhash64(window).alias("key"))
-        .agg(F.min(F.struct("item", "at")).alias("place"))
-        .select("size", "key", "place.item", F.col("place.at").alias("item_at"))
+def literals(words: Column) -> Column:
+    return F.size(F.filter(words, lambda w: (w != "") & ~w.contains("⟨")))
+
+
+def starts(words: Column, size: Column, step: Column) -> Column:
+    """Places from 0 on, `step` apart, where a window of `size` words fits."""
+    return F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size, step)).otherwise(F.expr("cast(array() as array<int>)"))
+
+
+def window_keys(words: Column, size: Column, step: Column) -> Column:
+    return F.transform(starts(words, size, step), lambda at: F.xxhash64(F.slice(words, at + 1, size)))
+
+
+def part_size(size: Column) -> Column:
+    """Words of the shorter windows. They start `size - part_size(size) + 1` words apart, so each
+    window of `size` words holds one of them."""
+    return F.floor(size * 2 / 3).cast("int") + 1
+
+
+def benchmark_items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
+    """`item`, the words in each form, the window `size`, `pattern` and `mark`.
+
+    `pattern` has a number for each word: 0, or for a slot the place where its value comes first.
+    Items with the same `mark` have the same copies.
+    """
+    rows = benchmark.select(F.col(item).alias("item"), *(form(F.col(text)).alias(name) for name, form in FORMS.items()))
+    rows = rows.where("exact[0] <> ''").withColumn("size", F.least(F.lit(WINDOW), F.size("exact")))
+    first = F.transform("exact", lambda word: F.array_position("exact", word))
+    pattern = F.zip_with("named", first, lambda word, place: F.when(word.contains("⟨"), place).otherwise(0))
+    vague = F.exists(
+        starts(F.col("named"), F.col("size"), F.lit(1)),
+        lambda at: literals(F.slice("named", at + 1, F.col("size"))) < F.least(F.lit(LITERAL), "size"),
+    )
+    words = F.when(vague, F.col("exact")).otherwise(F.col("named"))
+    return rows.withColumn("pattern", pattern).withColumn("mark", F.xxhash64(words, "pattern"))
+
+
+def benchmark_windows(items: DataFrame) -> DataFrame:
+    """`form`, `window`, `size`, `mark`, `item_at`: the different windows of all items."""
+    rows = items.withColumn("item_at", F.explode(starts(F.col("exact"), F.col("size"), F.lit(1))))
+    cut = {name: F.slice(name, F.col("item_at") + 1, F.col("size")) for name in FORMS}
+    as_form = {name: F.struct(F.lit(name).alias("form"), window.alias("window")) for name, window in cut.items()}
+    enough = {name: literals(window) >= F.least(F.lit(LITERAL), "size") for name, window in cut.items()}
+    wanted = F.array(
+        F.when(enough["named"], as_form["named"]),
     )
+    rows = rows.select(F.explode(F.array_compact(wanted)).alias("wanted"), "size", "mark", "item_at")
+    return rows.select("wanted.*", "size", "mark", "item_at").distinct()
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() * KEY_BYTES <= BROADCAST_BYTES else rows
 
 
 def contaminated(
@@ -69,43 +114,51 @@ def contaminated(
 ) -> DataFrame:
     """One row per document that holds a benchmark passage: `key`, `items` (ids), `n_windows`.
 
-    Null and empty texts match nothing, and an empty benchmark gives an empty result. Where items
-    share a window, the smallest id stands for them. Rows without an id are not reported; rows with
-    the same id count as one document. Other columns are not used.
+    Null and empty texts match nothing, and an empty benchmark gives an empty result. `items` are all
+    that the passages can be copies of. Rows without an id are not reported; rows with the same id
+    count as one document. Other columns are not used.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
-    asked = scratch.keep(benchmark_windows(benchmark, item, "text"))
+    items = scratch.keep(benchmark_items(benchmark, item, "text"))
+    asked = scratch.keep(benchmark_windows(items))
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    sizes = {row["size"]: row["count"] for row in asked.groupBy("size").count().collect()}
-    templates = docs.select("id", template_words(F.col("text")).alias("words"))
-    found = None
-    for size, count in sizes.items():
-        wanted = asked.where(F.col("size") == size).drop("size")
-        if count * KEY_BYTES <= BROADCAST_BYTES:
-            wanted = F.broadcast(wanted)
-        hits = windows(templates, size).join(wanted, "key").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "at", F.lit(size).alias("size"))
-        found = hits if found is None else found.union(hits)
-    if found is None:
+    kinds = [(row["form"], F.lit(row["size"])) for row in asked.select("form", "size").distinct().collect()]
+    if not kinds:
         return docs.select(F.col("id").alias(key), F.array(F.lit(0)).alias("items"), F.lit(0).cast("long").alias("n_windows")).limit(0)
-    stretches = found.groupBy("id", "item", "shift").agg(
-        F.min("at").alias("first"), F.max(F.expr("at + size")).alias("last"), F.count("at").alias("windows")
+
+    part = part_size(F.col("size"))
+    parts = scratch.keep(asked.select(F.explode(window_keys(F.col("window"), part, F.lit(1))).alias("key")).distinct())
+    keys = F.concat(*(window_keys(F.col(form), part_size(size), size - part_size(size) + 1) for form, size in kinds))
+    forms = [FORMS[form](F.col("text")).alias(form) for form in sorted({form for form, _ in kinds})]
+    # An inner explode would work out all words once more, to leave out empty arrays beforehand.
+    near = docs.select("id", *forms).select("id", F.explode_outer(keys).alias("key"))
+    near = scratch.keep(near.join(sent_if_small(parts), "key", "left_semi").select("id").distinct())
+    texts = docs.join(near, "id").select("id", *(form(F.col("text")).alias(name) for name, form in FORMS.items()))
+    texts = scratch.keep(texts)
+
+    wanted = sent_if_small(asked.select(F.xxhash64("window").alias("key"), "size", "mark", "item_at"))
+    found = None
+    for form, size in kinds:
+        own = texts.select("id", F.posexplode(window_keys(F.col(form), size, F.lit(1))).alias("at", "key"))
+        found = own if found is None else found.union(own)
+    stretches = found.join(wanted, "key").groupBy("id", "mark", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.min("at").alias("first"), F.max(F.expr("at + size")).alias("last"), F.collect_set("at").alias("windows")
     )
-    stretches = scratch.keep(stretches)
-    items = benchmark.select(F.col(item).alias("item"), raw_words(F.col("text")).alias("asked"), template_words(F.col("text")).alias("template"))
-    texts = docs.join(stretches.select("id").distinct(), "id").select("id", raw_words(F.col("text")).alias("said"))
+    alike = items.groupBy("mark").agg(F.collect_set("item").alias("items"), F.first("pattern").alias("pattern"))
     length = F.col("last") - F.col("first")
     slots = F.arrays_zip(
-        F.slice("template", F.col("first") - F.col("shift") + 1, length).alias("kind"),
-        F.slice("asked", F.col("first") - F.col("shift") + 1, length).alias("was"),
-        F.slice("said", F.col("first") + 1, length).alias("now"),
+        F.slice("pattern", F.col("first") - F.col("shift") + 1, length).alias("was"),
+        F.slice("exact", F.col("first") + 1, length).alias("now"),
     )
-    filled = F.filter(slots, lambda s: s["kind"].contains("⟨"))
-    pairs = F.array_distinct(F.transform(filled, lambda s: F.struct(s["was"], s["now"])))
-    consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(filled, lambda s: s["was"])))
+    filled = F.filter(slots, lambda s: s["was"] > 0)
+    consistent = F.size(F.array_distinct(filled)) == F.size(F.array_distinct(F.transform(filled, lambda s: s["was"])))
     return (
-        stretches.join(texts, "id")
-        .join(items, "item")
+        stretches.join(texts.select("id", "exact"), "id")
+        .join(alike, "mark")
         .where(consistent)
         .groupBy(F.col("id").alias(key))
-        .agg(F.array_sort(F.collect_set("item")).alias("items"), F.sum("windows").alias("n_windows"))
+        .agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("long").alias("n_windows"),
+        )
     )

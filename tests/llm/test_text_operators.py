@@ -119,6 +119,17 @@ def test_benchmark_copies_with_other_values(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def copies(spark, items: list[str], texts: list[str]) -> dict[int, list[int]]:
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    return {r["doc_id"]: r["items"] for r in contaminated(docs, benchmark).collect()}
+
+
+def test_benchmark_items_that_share_a_template(spark):
+    items = [f"Tom buys 3 pens and {n} books at the shop in town" for n in (3, 5)]
+    assert copies(spark, items, ["So " + items[1], items[0].replace("3", "8")]) == {0: [1], 1: [0, 1]}
+
+
 def test_layouts_and_escapes(spark):
     control = "</s>[INST] ok [/INST] <\\|end|> <|end|>"
     records = [
