@@ -5,6 +5,8 @@ into typed placeholders, letter case and punctuation go. Windows of template wor
 joined with those of the benchmark. A stretch that matches is a copy only if its slots are
 consistent: the same original value is replaced by the same value everywhere in it.
 
+Windows of little else than values must agree in the values.
+
 Each window of a copy holds a shorter one that starts at a multiple of a few words. Only documents
 that share such a shorter window with the benchmark are compared in full.
 """
@@ -18,14 +20,14 @@ from custseg.llm.scratch import Scratch
 
 #: Template words in a window; an item with fewer words is one window.
 WINDOW = 10
-#: Words of a window that must not be placeholders.
+#: Words of a window that must not be placeholders, or its values count.
 LITERAL = 5
 #: Bytes of benchmark windows that may be sent to every executor; beyond it, Spark shuffles both sides.
 BROADCAST_BYTES = 32 << 20
 KEY_BYTES = 64
 
-#: White space between words.
-SPACE = r"[\s\x0B]+"
+#: White space between words, with signs that stand alone.
+SPACE = r"(?:^|[\s\x0B]++)(?:[\p{P}\p{S}]++(?:[\s\x0B]++|$))*+"
 NUMBER, UNIT, NAME = "⟨n⟩", "⟨u⟩", "⟨p⟩"
 UNITS = (
     "km m cm mm miles? feet foot ft inch(?:es)? kg g mg lbs? pounds? ounces? tons? l ml lit(?:er|re)s? gallons? "
@@ -34,7 +36,7 @@ UNITS = (
 
 
 def spaced(text: Column) -> Column:
-    """The words of a text with one space between them."""
+    """The words of a text with one space between them; signs that stand alone are no words."""
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " "))
 
 
@@ -56,7 +58,7 @@ FORMS = {"named": template_words, "exact": exact_words}
 
 
 def literals(words: Column) -> Column:
-    return F.size(F.filter(words, lambda w: (w != "") & ~w.contains("⟨")))
+    return F.size(F.filter(words, lambda w: ~w.contains("⟨")))
 
 
 def starts(words: Column, size: Column, step: Column) -> Column:
@@ -99,7 +101,7 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     as_form = {name: F.struct(F.lit(name).alias("form"), window.alias("window")) for name, window in cut.items()}
     enough = {name: literals(window) >= F.least(F.lit(LITERAL), "size") for name, window in cut.items()}
     wanted = F.array(
-        F.when(enough["named"], as_form["named"]),
+        F.when(enough["named"], as_form["named"]).otherwise(as_form["exact"]),
     )
     rows = rows.select(F.explode(F.array_compact(wanted)).alias("wanted"), "size", "mark", "item_at")
     return rows.select("wanted.*", "size", "mark", "item_at").distinct()

@@ -130,6 +130,12 @@ def test_benchmark_items_that_share_a_template(spark):
     assert copies(spark, items, ["So " + items[1], items[0].replace("3", "8")]) == {0: [1], 1: [0, 1]}
 
 
+def test_benchmark_items_of_few_words_or_behind_a_sign(spark):
+    items = ["What is 17 times 23?", "- Which river runs through the old town of the king?"]
+    texts = ["Say: what is 17 times 23?", "What is 18 times 23?", "They ask: " + items[1], items[1][2:]]
+    assert copies(spark, items, texts) == {0: [0], 2: [1], 3: [1]}
+
+
 def test_layouts_and_escapes(spark):
     control = "</s>[INST] ok [/INST] <\\|end|> <|end|>"
     records = [
