@@ -5,7 +5,8 @@ into typed placeholders, letter case and punctuation go. Windows of template wor
 joined with those of the benchmark. A stretch that matches is a copy only if its slots are
 consistent: the same original value is replaced by the same value everywhere in it.
 
-Windows of little else than values must agree in the values.
+Whether a word looks like a name depends on letter case and on what stands before it, so windows are
+also compared with names as plain words. Windows of little else than values must agree in the values.
 
 Each window of a copy holds a shorter one that starts at a multiple of a few words. Only documents
 that share such a shorter window with the benchmark are compared in full.
@@ -45,16 +46,17 @@ def exact_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(spaced(text), r"(?<!\d)[\p{P}\p{S}]+|[\p{P}\p{S}]+(?!\d)", "")), " ")
 
 
-def template_words(text: Column) -> Column:
-    """One template word for each exact word."""
+def template_words(text: Column, names: bool = True) -> Column:
+    """One template word for each exact word; without `names`, names stay as they are."""
     text = F.regexp_replace(spaced(text), r"\d+(?:[.,:]\d+)*", NUMBER)
-    text = F.regexp_replace(text, f"(?<={NUMBER}) (?:{'|'.join(UNITS.split())})(?![^ .,;:!?])", f" {UNIT}")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
+    text = F.regexp_replace(text, f"(?<={NUMBER}) (?i:{'|'.join(UNITS.split())})(?![^ .,;:!?])", f" {UNIT}")
+    if names:
+        text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
     return F.split(F.lower(F.regexp_replace(text, r"[\p{P}\p{S}&&[^⟨⟩]]+", "")), " ")
 
 
 #: The forms in which windows are compared.
-FORMS = {"named": template_words, "exact": exact_words}
+FORMS = {"named": template_words, "plain": lambda text: template_words(text, names=False), "exact": exact_words}
 
 
 def literals(words: Column) -> Column:
@@ -101,7 +103,8 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     as_form = {name: F.struct(F.lit(name).alias("form"), window.alias("window")) for name, window in cut.items()}
     enough = {name: literals(window) >= F.least(F.lit(LITERAL), "size") for name, window in cut.items()}
     wanted = F.array(
-        F.when(enough["named"], as_form["named"]).otherwise(as_form["exact"]),
+        F.when(enough["named"], as_form["named"]),
+        F.when(enough["plain"], as_form["plain"]).otherwise(as_form["exact"]),
     )
     rows = rows.select(F.explode(F.array_compact(wanted)).alias("wanted"), "size", "mark", "item_at")
     return rows.select("wanted.*", "size", "mark", "item_at").distinct()

@@ -115,7 +115,7 @@ def test_benchmark_copies_with_other_values(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(9, item), (8, None)], "item_id long, text string")
     got = {r["doc_id"]: r["items"] for r in contaminated(docs, benchmark).collect()}
-    assert got.keys() >= {2} and 3 not in got and 4 not in got and got[2] == [9]
+    assert got == {1: [9], 2: [9]}
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
@@ -136,6 +136,12 @@ def test_benchmark_items_of_few_words_or_behind_a_sign(spark):
     assert copies(spark, items, texts) == {0: [0], 2: [1], 3: [1]}
 
 
+def test_benchmark_copies_in_other_letter_case(spark):
+    items = ["How far is it from Paris to the sea?"]
+    texts = [items[0].lower(), items[0].upper(), "a line without a stop\n" + items[0], "How far is it from Rome to the sea?"]
+    assert copies(spark, items, texts) == {0: [0], 1: [0], 2: [0], 3: [0]}
+
+
 def test_layouts_and_escapes(spark):
     control = "</s>[INST] ok [/INST] <\\|end|> <|end|>"
     records = [
