@@ -150,6 +150,7 @@ def test_layouts_and_escapes(spark):
         (3, '{"instruction": "i", "input": "n", "output": "o"}'),
         (4, '{"conversations": [{"from": "human", "value": "h"}, {"from": "gpt", "value": "g"}]}'),
         (5, '{"unknown": 1}'),
+        (6, '{"instruction": "i", "input": "n", "output": "o", "text": "all of it"}'),
     ]
     rows = spark.createDataFrame(records, "id long, json string")
     turns = chat.canonical_turns(rows, "id", F.parse_json("json"))
@@ -162,6 +163,7 @@ def test_layouts_and_escapes(spark):
         3: [("user", "i\n\nn"), ("assistant", "o")],
         4: [("user", "h"), ("assistant", "g")],
         5: [("", "")],
+        6: [("user", "i\n\nn"), ("assistant", "o")],
     }
     said = spark.createDataFrame([(1, 0, "user", control), (1, 1, "assistant", control)], "id long, turn long, role string, text string")
     text = F.array_join(F.col("segments.text"), "")
