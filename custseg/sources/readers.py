@@ -15,26 +15,35 @@ from pyspark.sql import functions as F
 from custseg.schema import SOURCE_COLUMNS
 from custseg.sources import landing
 
-PATTERNS = {"csv": "*.[cC][sS][vV]", "excel": "*.[xX][lL][sS][xX]"}
+FORMATS = ("csv", "excel")
 
 
-def read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Valid records of every matching file under ``path`` (recursively), one task per file."""
+def decoded_exports(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+    """All records of the files under ``path`` (recursively), one task per file.
+
+    A file with an unknown extension or none counts as CSV. Files of another format are rejected.
+    """
+    kind = fmt.lower()
+    if kind not in FORMATS:
+        raise ValueError(f"unknown export format {fmt!r}; expected one of {', '.join(FORMATS)}")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
         .load(path)
         .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
     )
-    return landing.loaded_records(landing.decode_files(files)).select(*SOURCE_COLUMNS)
+    found = F.coalesce(landing.file_format(F.col("path")), F.lit("csv"))
+    return landing.decode_files(files, F.when(found == kind, found))
 
 
 def read_exports(spark: SparkSession, fmt: str, path: str) -> DataFrame:
-    kind = fmt.lower()
-    if kind in PATTERNS:
-        return read_files(spark, path, PATTERNS[kind])
-    raise ValueError(f"unknown export format {fmt!r}; expected one of {', '.join(PATTERNS)}")
+    """Valid records of an export folder."""
+    return landing.loaded_records(decoded_exports(spark, fmt, path)).select(*SOURCE_COLUMNS)
+
+
+def left_out(spark: SparkSession, fmt: str, path: str) -> DataFrame:
+    """What ``read_exports`` leaves out: rejected or unreadable files and quarantined records."""
+    return landing.quarantined_records(decoded_exports(spark, fmt, path))
 
 
 def _missing(exc: AnalysisException) -> bool:

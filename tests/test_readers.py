@@ -1,6 +1,7 @@
 """Path-based readers, the CSV sink and the SQL surface."""
 
 import datetime as dt
+import gzip
 
 import pytest
 
@@ -44,6 +45,17 @@ def test_read_exports_by_format(spark, tmp_path):
         readers.read_exports(spark, "json", str(csv_dir))
 
 
+def test_exports_that_are_packed_or_have_no_extension(spark, tmp_path):
+    text = CSV_TEXT.encode()
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text))
+    (tmp_path / "b").write_bytes(text)
+    (tmp_path / "c.xlsx").write_bytes(b"no workbook")
+    accepted = sum(r["status"] == "ok" for r in exports.read_csv(text))
+    assert readers.read_exports(spark, "csv", str(tmp_path)).count() == 2 * accepted > 0
+    (rejected,) = readers.left_out(spark, "csv", str(tmp_path)).where("status = 'rejected'").collect()
+    assert rejected["path"].endswith("c.xlsx")
+
+
 def test_read_first_existing(spark, tmp_path):
     real = tmp_path / "inbox"
     real.mkdir()
