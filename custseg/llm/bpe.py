@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of text columns with a byte-level vocabulary file.
 
-Each batch of a partition merges all its new words together. An index maps every pair of
-neighbouring symbols that has a rank to all its positions in the batch; the ranks in use are
-applied in ascending order, each to all of its positions at once, and the pairs that arise beside
-a merged symbol join the index. A word that was met before is looked up instead.
+The new words of a partition are merged together, a bounded number of bytes at a time. An index
+maps every pair of neighbouring symbols that has a rank to all its positions among these words; the
+ranks in use are applied in ascending order, each to all of its positions at once, and the pairs
+that arise beside a merged symbol join the index. A word that was met before is looked up instead.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,16 @@ WORD = regex.compile(
 )
 #: Characters of words that a task remembers; beyond it, it starts anew.
 REMEMBERED_CHARS = 4 << 20
-#: Bytes of text that are encoded together.
-BATCH_BYTES = 12 << 20
+#: Bytes of text that are encoded together; a longer text is worked on alone.
+BATCH_BYTES = 1 << 20
+#: Characters of a long text that are split into words at a time.
+PART_CHARS = 1 << 18
+#: Bytes of new words that are merged together; a longer word is merged alone.
+MERGED_BYTES = 1 << 18
+#: Token ids that are turned into text at a time.
+DECODED_IDS = 1 << 16
+#: Where a text can be cut without cutting a word: no word goes on behind white space.
+BETWEEN_WORDS = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 #: A pair of symbols as one number: left * PAIR + right.
 PAIR = 1 << 32
 
@@ -188,6 +197,18 @@ class Numbered(dict):
         return number
 
 
+def parts(text: str) -> Iterator[str]:
+    """A text in parts of about PART_CHARS characters that end between words."""
+    first = 0
+    while len(text) - first > PART_CHARS:
+        cut = BETWEEN_WORDS.search(text, first + PART_CHARS)
+        if cut is None:
+            break
+        yield text[first : cut.start()]
+        first = cut.start()
+    yield text[first:]
+
+
 class Encoder:
     """Encodes texts and remembers the words it has met."""
 
@@ -209,18 +230,34 @@ class Encoder:
             return WORD.findall(text)
         return [w for part in parts for w in ([part] if part in self.vocabulary.special else WORD.findall(part))]
 
-    def encode(self, texts: pa.ChunkedArray) -> pa.Array:
-        known = len(self.numbers)
-        number = self.numbers.__getitem__
-        rows = [np.array([*map(number, self.words(t.as_py() or ""))], np.int32) for t in texts]
-        new = list(self.numbers)[known:]
-        if new:
-            self.tokens = Ragged.join([self.tokens, merge_words([w.encode() for w in new], self.vocabulary)])
-            self.chars += sum(map(len, new))
-        ids = [self.tokens.take(row) for row in rows]
-        offsets = np.cumsum([0, *map(len, ids)])
+    def learn(self, words: list[str]) -> None:
+        """Merge new words and remember their tokens."""
+        known, waiting, size = [self.tokens], [], 0
+        for word in map(str.encode, words):
+            if waiting and size + len(word) > MERGED_BYTES:
+                known.append(merge_words(waiting, self.vocabulary))
+                waiting, size = [], 0
+            waiting.append(word)
+            size += len(word)
+        self.tokens = Ragged.join([*known, merge_words(waiting, self.vocabulary)])
+        self.chars += sum(map(len, words))
+
+    def together(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of some texts, whose new words are merged together."""
         if self.chars > REMEMBERED_CHARS:
             self.forget()
+        known, number = len(self.numbers), self.numbers.__getitem__
+        rows = [np.array([*map(number, self.words(text))], np.int32) for text in texts]
+        if len(self.numbers) > known:
+            self.learn([*islice(self.numbers, known, None)])
+        return [self.tokens.take(row) for row in rows]
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if len(texts) == 1:
+            ids = [np.concatenate([self.together([part])[0] for part in parts(texts[0].as_py() or "")])]
+        else:
+            ids = self.together([t.as_py() or "" for t in texts])
+        offsets = np.cumsum([0, *map(len, ids)])
         values = np.concatenate([*ids, np.zeros(0, np.int32)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
@@ -228,8 +265,12 @@ class Encoder:
 def decode_ids(column: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The text of each list of token ids; bytes that are no UTF-8 become replacement characters."""
     token = vocabulary.token_bytes.__getitem__
-    texts = (b"".join(map(token, ids)) for ids in map(np.ndarray.tolist, id_arrays(column)))
-    return pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
+
+    def text(ids: np.ndarray) -> str:
+        some = (ids[first : first + DECODED_IDS].tolist() for first in range(0, len(ids), DECODED_IDS))
+        return b"".join([b"".join(map(token, part)) for part in some]).decode("utf-8", "replace")
+
+    return pa.array(map(text, id_arrays(column)), pa.string())
 
 
 def id_arrays(column: pa.Array) -> Iterator[np.ndarray]:

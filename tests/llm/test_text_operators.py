@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,17 @@ def test_shards_keep_ranges_that_are_not_sampled(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in shards) == [*range(3000)]
 
 
+def test_long_texts_are_cut_between_words(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder = tokenizers.Tokenizer.from_file(path), bpe.Encoder(bpe.Vocabulary.read(path))
+    monkeypatch.setattr(bpe, "PART_CHARS", 7)
+    monkeypatch.setattr(bpe, "MERGED_BYTES", 5)
+    text = "it's  12 \n\n\tmany  words,   <|endoftext|>  and-one-without-any-white-space \u3000 é\x85 " * 5
+    for one in (text, " ", "", "   a", "abcdefghijklmnop"):
+        assert encoder.encode(pa.array([one]))[0].as_py() == library.encode(one, add_special_tokens=False).ids
+
+
 def test_tokens_equal_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
