@@ -12,7 +12,9 @@ from custseg.llm import bpe, chat, hosts, quality_model, toxicity
 from custseg.llm.decontamination import contaminated
 from custseg.llm.jaccard import similarity_classes
 from custseg.llm.labelled import scored, training_texts
+from custseg.llm.packing import pack_documents
 from custseg.llm.quality_rules import with_verdicts
+from custseg.llm.ranked_search import search
 from custseg.llm.repeats import remove_repeats
 from custseg.llm.sharding import shards_by_size
 from custseg.sources.tables import read_table
@@ -133,3 +135,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards_by_size(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in training sequences of 2048 tokens.
+
+    `tokenizer` is a vocabulary file whose tokens do not cross white space; by default
+    word_bpe_49k.json in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    return pack_documents(read_table(spark, data_dir, "documents"), content, ids=False).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -1,7 +1,7 @@
 """Hash keys for words and word windows, computed over whole Arrow text columns at once.
 
-A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed and
-carriage return. Keys are 64-bit polynomial hashes with a final mix, equal on every machine
+A word is a run of bytes that are no separators; without other instructions these are blank, tab,
+line feed, vertical tab, form feed and carriage return. Keys are 64-bit polynomial hashes with a final mix, equal on every machine
 and in every run, so tasks can compare texts by exchanging keys.
 """
 
@@ -21,6 +21,7 @@ WINDOW_SLICE = 1 << 15
 GATE_BITS = 20
 
 WORD_BASE, WINDOW_BASE = 0x9E3779B97F4A7C1B, 0xD1B54A32D192ED03
+WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -64,18 +65,18 @@ def power_pair(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def byte_values(fold_case: bool) -> np.ndarray:
-    """A random value per byte, 0 for white space; with fold_case, A-Z count as a-z."""
+def byte_values(fold_case: bool, separators: bytes = WHITE_SPACE) -> np.ndarray:
+    """A random value per byte, 0 for separators; with fold_case, A-Z count as a-z."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(WORD_BASE))
     if fold_case:
         values[65:91] = values[97:123]
-    values[[32, *range(9, 14)]] = 0
+    values[list(separators)] = 0
     return values
 
 
 @cache
-def is_space() -> np.ndarray:
-    return byte_values(False) == 0
+def is_separator(separators: bytes) -> np.ndarray:
+    return byte_values(False, separators) == 0
 
 
 def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +102,9 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> list[tuple[int, int]
     return list(zip(cuts[:-1], cuts[1:], strict=True))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start of each word in data (which begins at offsets[0]), and words up to each text's end."""
-    space = is_space()[data]
+    space = is_separator(separators)[data]
     begins = ~space
     begins[1:] &= space[:-1]
     edges = (offsets[:-1] - offsets[0])[np.diff(offsets) > 0]
@@ -112,16 +113,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, offsets[1:] - offsets[0], side="left")
 
 
-def words_of(column: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> Words:
+def words_of(column: pa.Array | pa.ChunkedArray, fold_case: bool = False, separators: bytes = WHITE_SPACE) -> Words:
     """The word keys of every text of a string column."""
     data, offsets = text_buffers(column)
     keys, ends, total = [], [], 0
     for first, last in slices(offsets):
         part = data[offsets[first] : offsets[last]]
-        starts, upto = word_spans(part, offsets[first : last + 1])
+        starts, upto = word_spans(part, offsets[first : last + 1], separators)
         if len(starts):
             up, down = power_pair(WORD_BASE, len(part))
-            sums = np.add.reduceat(byte_values(fold_case)[part] * up[: len(part)], starts)
+            sums = np.add.reduceat(byte_values(fold_case, separators)[part] * up[: len(part)], starts)
             keys.append(mix(sums * down[starts]))
         ends.append(upto + total)
         total += len(starts)
