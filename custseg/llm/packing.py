@@ -8,54 +8,106 @@ place in the plan, so no task holds more than its share of pieces, whatever thei
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from custseg.llm.bin_completion import Filling, plan_fillings
+from custseg.llm.bpe import Numbered, Ragged
 from custseg.llm.scratch import Scratch
 from custseg.llm.word_keys import slices, text_buffers
 
 #: Tokens in a sequence, and the token behind each document.
 SIZE, END = 2048, 0
 #: Bytes of text that are tokenised together; a longer text is worked on in parts of as many characters.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 4 << 20
 #: Words whose tokens a task remembers; beyond it, it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Pieces of one length that are numbered in one group, on average.
-GROUP = 100_000
+GROUP = 20_000
 PIECES = "piece int, start long, length long, ids_crc32 long, token_ids array<int>"
 
 
 class WordTokens:
-    """Token ids of texts for a tokenizer that drops white space, so that each word can be looked up."""
+    """Token ids of texts for a tokenizer that drops capitals and white space, so that each word can
+    be looked up. `numbers` has a number for each known word, and `tokens` its ids."""
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        whole, first, second = (self.ids(text) for text in ("two words", "two", "words"))
-        if whole != first + second:
-            raise ValueError("the tokens of this tokenizer cross white space")
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        rows = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        for word in set().union(*rows).difference(self.known):
-            self.known[word] = self.ids(word)
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        self.plain = Tokenizer(self.tokenizer.model)  # for small ASCII letters, which need no preparation
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        whole, *words = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Two words,", "two", "words", ","))
+        if whole != sum(words, []):
+            raise ValueError("this tokenizer has tokens that cross words, or keeps capitals or white space")
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbered({"": 0})
+        self.tokens = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+
+    def of_letters(self, words: list[str], tokenizer: Tokenizer) -> Ragged:
+        """Tokens of words that are letters only: each ends at the first token that can end a word."""
+        found = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.int32)
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        return Ragged(ids, ends) if len(ends) == len(words) else self.of_any(words)
+
+    def of_any(self, words: list[str]) -> Ragged:
+        """Tokens of words, told apart by the place in the text that each token comes from."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.fromiter((span[0] for span in found.offsets), np.int64, len(found.offsets))
+        after = np.cumsum([len(word) + 1 for word in words])
+        return Ragged(np.array(found.ids, np.int32), np.searchsorted(begins, after))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words together and remember the tokens of each."""
+        kinds = np.fromiter((2 - word.lower().isalpha() * (1 + (word.isascii() and word.islower())) for word in words), np.int8, len(words))
+        order, found = np.argsort(kinds, kind="stable"), []
+        simple, letters, others = ([*compress(words, kinds == kind)] for kind in range(3))
+        if simple:
+            found.append(self.of_letters(simple, self.plain))
+        if letters:
+            found.append(self.of_letters(letters, self.tokenizer))
+        if others:
+            found.append(self.of_any(others))
+        new, rows = Ragged.join(found), np.argsort(order)
+        sizes = np.diff(new.ends, prepend=0)[rows]
+        self.tokens = Ragged.join([self.tokens, Ragged(new.take(rows), np.cumsum(sizes))])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?])( |$)", r"\1 \2\3")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # names of special tokens keep their capitals
+            texts = pc.ascii_lower(texts)
+        cells = pc.split_pattern(texts, " ")
+        found = cells.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
+        known = len(self.numbers)
+        rows = np.array([*map(self.numbers.__getitem__, words)], np.int64)[found.indices.to_numpy()]
+        if len(self.numbers) > known:
+            self.learn([*islice(self.numbers, known, None)])
+        sizes = np.diff(self.tokens.ends, prepend=0)[rows]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(cells.value_lengths().to_numpy())]
+        return np.split(self.tokens.take(rows), ends[:-1])
 
 
 def parts(text: str) -> Iterator[str]:
@@ -67,11 +119,11 @@ def parts(text: str) -> Iterator[str]:
     yield text[first:]
 
 
-def cut(ids: Iterator[bytes], size: int) -> Iterator[bytes]:
-    """The ids of one document, in pieces of `size` tokens; the last may be shorter."""
+def cut(ids: Iterator[np.ndarray], size: int) -> Iterator[bytes]:
+    """The ids of one document as little-endian bytes, in pieces of `size` tokens; the last may be shorter."""
     waiting = b""
     for more in ids:
-        waiting += more
+        waiting += more.astype("<i4").tobytes()
         full = len(waiting) // (4 * size) * 4 * size
         yield from (waiting[at : at + 4 * size] for at in range(0, full, 4 * size))
         waiting = waiting[full:]
@@ -89,20 +141,20 @@ def token_pieces(
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    last = np.array([end], "<u4").tobytes()
+    last = np.array([end])
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(shared.value)
         for table in tables:
             for first, upto in slices(text_buffers(table["text"])[1], TEXT_BYTES):
-                texts = [t or "" for t in table["text"].slice(first, upto - first).to_pylist()]
+                texts = table["text"].slice(first, upto - first)
                 if len(texts) == 1:
-                    found = [(words.encode([part])[0] for part in parts(texts[0]))]
+                    found = [(words.encode(pa.array([part]))[0] for part in parts(texts[0].as_py() or ""))]
                 else:
                     found = [iter([one]) for one in words.encode(texts)]
                 yield piece_rows(table["key"].slice(first, upto - first), found)
 
-    def piece_rows(keys: pa.Array, found: list[Iterator[bytes]]) -> pa.RecordBatch:
+    def piece_rows(keys: pa.Array, found: list[Iterator[np.ndarray]]) -> pa.RecordBatch:
         rows, own = [], []
         for row, document in enumerate(found):
             for at, piece in enumerate(cut(with_end(document), size)):
@@ -114,7 +166,7 @@ def token_pieces(
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
         return pa.RecordBatch.from_arrays([keys.take(pa.array(own)), *arrays], names=["key", *(c.split()[0] for c in PIECES.split(", "))])
 
-    def with_end(document: Iterator[bytes]) -> Iterator[bytes]:
+    def with_end(document: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield from document
         yield last
 
