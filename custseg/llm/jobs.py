@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.llm import bpe, chat, hosts, quality_model, toxicity
+from custseg.llm.collocations import collocations
 from custseg.llm.decontamination import contaminated
 from custseg.llm.jaccard import similarity_classes
 from custseg.llm.labelled import scored, training_texts
@@ -153,3 +154,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that share the most telling terms with each benchmark item."""
     return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, with their counts."""
+    return collocations(read_table(spark, data_dir, "documents"))
