@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custseg.llm.phrase_automaton import Automaton
+from custseg.llm.bpe import Numbered
+from custseg.llm.phrase_automaton import Automaton, packed, unpacked
 from custseg.llm.scratch import Scratch
 from custseg.llm.word_keys import is_separator, mix, slices, text_buffers, word_spans, words_of
 
 #: Words in a phrase at most, occurrences that it needs, and phrases returned for each language.
 LONGEST, OCCURRENCES, BEST = 5, 100, 2000
 #: Bytes of text that are counted together, and text in a range, on average.
-TEXT_BYTES, RANGE_BYTES = 16 << 20, 8 << 20
+TEXT_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
 #: Ranges that a task deals its sequences to at most. Where there are more, sequences are first united
 #: in coarser ranges, so that the rows a task writes do not grow with the data.
 FAN_OUT = 512
@@ -39,23 +40,22 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
 UNKNOWN = "und"
 
-PARTS = "lang string, lot int, range int, words array<string>, automaton binary"
+PARTS = "lang string, lot int, range int, words binary, automaton binary"
 COUNTS = "lang string, phrase string, size int, n long"
 
 
-def keys_of(words: pa.Array) -> np.ndarray:
-    """A key for each word."""
-    return words_of(words, separators=SEPARATORS).keys
+def keys_of(words: list[str]) -> np.ndarray:
+    """A key for each word, and a last one for the number -1."""
+    return np.append(words_of(pa.array(words, pa.string()), separators=SEPARATORS).keys, np.uint64(0))
 
 
-def place(keys: np.ndarray, lang: str, size: int = LONGEST, fill: int = 0) -> np.ndarray:
-    """Where sequences lie among all others, by the keys of their first words, a row each. Those that
-    begin with the same `size` words lie between the places with `fill` 0 and 1."""
-    keys = keys.copy()
-    keys[:, 0] = mix(keys[:, 0] ^ keys_of(pa.array([f"{lang}-"]))[0])
-    found = np.zeros(len(keys), np.uint64)
+def place(keys: np.ndarray, rows: np.ndarray, lang: str, size: int = LONGEST, fill: int = 0) -> np.ndarray:
+    """Where sequences lie among all others, by the keys of their first words. Those that begin with
+    the same `size` words lie between the places with `fill` 0 and 1."""
+    found = np.zeros(len(rows), np.uint64)
     for at, bits in enumerate(PLACE_BITS):
-        part = keys[:, at] >> np.uint64(64 - bits) if at < size else np.uint64(fill * ((1 << bits) - 1))
+        own = keys if at else mix(keys ^ keys_of([f"{lang}-"])[0])
+        part = (own >> np.uint64(64 - bits))[rows[:, at]] if at < size else np.uint64(fill * ((1 << bits) - 1))
         found = found << np.uint64(bits) | part
     return found
 
@@ -85,38 +85,35 @@ def sequences(texts: pa.Array) -> tuple[list[str], np.ndarray]:
 
 def dealt(lang: str, lot: int, words: list[str], rows: np.ndarray, weights: np.ndarray, borders: np.ndarray) -> pa.Table:
     """Automata of the sequences, one for each range that has any."""
-    keys = np.append(keys_of(pa.array(words, pa.string())), np.uint64(0))[rows[:, : len(PLACE_BITS)]]
-    ranges, root = np.unique(np.searchsorted(borders, place(keys, lang), side="right"), return_inverse=True)
-    names, contents = pa.array(words, pa.string()), []
+    ranges, root = np.unique(np.searchsorted(borders, place(keys_of(words), rows, lang), side="right"), return_inverse=True)
+    names, automata = [], []
     for part in Automaton.build(rows, weights, root).cut(len(ranges)):
         used, numbers = np.unique(np.concatenate([level.words for level in part.levels]), return_inverse=True)
         cuts = np.cumsum([len(level.words) for level in part.levels])[:-1]
-        for level, own in zip(part.levels, np.split(numbers, cuts), strict=True):
-            level.words = own.astype(np.int32)
-        contents.append((names.take(pa.array(used)), part.to_bytes()))
+        for level, own in zip(part.levels, np.split(numbers.astype(np.int32), cuts), strict=True):
+            level.words = own
+        names.append("\n".join(map(words.__getitem__, used.tolist())).encode())
+        automata.append(part.to_bytes())
     return pa.table(
         {
             "lang": pa.array([lang] * len(ranges), pa.string()),
             "lot": pa.array([lot] * len(ranges), pa.int32()),
             "range": pa.array(ranges, pa.int32()),
-            "words": pa.array([own.to_pylist() for own, _ in contents], pa.list_(pa.string())),
-            "automaton": pa.array([content for _, content in contents], pa.binary()),
+            "words": pa.array(map(packed, names), pa.binary()),
+            "automaton": pa.array(map(packed, automata), pa.binary()),
         }
     )
 
 
 def united(table: pa.Table) -> tuple[list[str], np.ndarray, np.ndarray]:
     """All words of some automata, and their sequences with weights; equal ones are not yet added up."""
-    words = table["words"].combine_chunks()
-    names = words.flatten().dictionary_encode()
-    ends = np.cumsum(words.value_lengths().to_numpy())
-    rows, weights = [], []
-    for content, last, size in zip(table["automaton"], ends, np.diff(ends, prepend=0), strict=True):
-        own, times = Automaton.from_bytes(content.as_py()).rows()
-        numbers = np.append(names.indices.to_numpy()[last - size : last], -1)
-        rows.append(numbers[own].astype(np.int32))
+    numbers, rows, weights = Numbered(), [], []
+    for names, automaton in zip(table["words"], table["automaton"], strict=True):
+        own, times = Automaton.from_bytes(unpacked(automaton.as_py())).rows()
+        words = unpacked(names.as_py()).decode().split("\n")
+        rows.append(np.array([*map(numbers.__getitem__, words), -1], np.int32)[own])
         weights.append(times)
-    return names.dictionary.to_pylist(), np.concatenate(rows), np.concatenate(weights)
+    return [*numbers], np.concatenate(rows), np.concatenate(weights)
 
 
 def frequent(table: pa.Table, borders: np.ndarray, occurrences: int) -> pa.Table:
@@ -125,11 +122,11 @@ def frequent(table: pa.Table, borders: np.ndarray, occurrences: int) -> pa.Table
     lang = table["lang"][0].as_py()
     words, rows, weights = united(table)
     automaton = Automaton.build(rows, weights, np.zeros(len(rows), np.int64))
-    keys = np.append(keys_of(pa.array(words, pa.string())), np.uint64(0))
+    keys = keys_of(words)
     found = [("", 0, int(weights.sum()))]
     for at, level in enumerate(automaton.levels):
-        own = keys[automaton.sequences(at, np.arange(len(level.words)))[:, : len(PLACE_BITS)]]
-        low, high = (np.searchsorted(borders, place(own, lang, at + 1, fill), side="right") for fill in (0, 1))
+        own = automaton.sequences(at, np.arange(len(level.words)))
+        low, high = (np.searchsorted(borders, place(keys, own, lang, at + 1, fill), side="right") for fill in (0, 1))
         arcs = np.flatnonzero((level.weights >= occurrences) | (low != high))
         texts = (" ".join(map(words.__getitem__, row[: at + 1])) for row in automaton.sequences(at, arcs).tolist())
         found += [(text, at + 1, n) for text, n in zip(texts, level.weights[arcs].tolist(), strict=True)]
@@ -145,8 +142,7 @@ def choose_borders(docs: DataFrame) -> np.ndarray:
         for table in tables:
             for lang, texts in zip(table["lang"].to_pylist(), table["text"], strict=True):
                 words, own = sequences(pa.array([texts.as_py()], pa.string()))
-                keys = np.append(keys_of(pa.array(words, pa.string())), np.uint64(0))[own[:, : len(PLACE_BITS)]]
-                yield pa.RecordBatch.from_pydict({"place": place(keys, lang).view(np.int64)})
+                yield pa.RecordBatch.from_pydict({"place": place(keys_of(words), own, lang).view(np.int64)})
 
     sample = docs.sample(min(1.0, SAMPLED_TEXTS / max(1, rows)), seed=7)
     found = np.sort(sample.mapInArrow(places, "place long").toArrow()["place"].to_numpy().view(np.uint64))

@@ -12,6 +12,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import compress, islice
 
 import numpy as np
@@ -110,6 +111,12 @@ class WordTokens:
         return np.split(self.tokens.take(rows), ends[:-1])
 
 
+@lru_cache(1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """Known words stay for the next task of the same process."""
+    return WordTokens(tokenizer)
+
+
 def parts(text: str) -> Iterator[str]:
     """A text in parts of about TEXT_BYTES characters that end at blanks."""
     first = 0
@@ -144,7 +151,7 @@ def token_pieces(
     last = np.array([end])
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(shared.value)
+        words = word_tokens(shared.value)
         for table in tables:
             for first, upto in slices(text_buffers(table["text"])[1], TEXT_BYTES):
                 texts = table["text"].slice(first, upto - first)

@@ -13,6 +13,15 @@ import numpy as np
 import pyarrow as pa
 
 
+def packed(content: bytes) -> bytes:
+    """Compressed bytes, behind their length."""
+    return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def unpacked(content: bytes) -> bytes:
+    return pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd", asbytes=True)
+
+
 @dataclass
 class Level:
     """Arcs for one place, sorted by the arc before them (`parents`) and by word."""
@@ -92,12 +101,11 @@ class Automaton:
             small = level.weights.max(initial=0) < 1 << 16
             arrays += [np.array([len(level.words), small], np.int32), level.words, np.diff(level.parents, prepend=0).astype(np.int32)]
             arrays.append(level.weights.astype(np.uint16 if small else np.int64))
-        content = b"".join(array.tobytes() for array in arrays)
-        return len(content).to_bytes(8, "little") + pa.compress(content, "zstd", asbytes=True)
+        return b"".join(array.tobytes() for array in arrays)
 
     @staticmethod
-    def from_bytes(content: bytes) -> Automaton:
-        data, at, levels = pa.decompress(content[8:], int.from_bytes(content[:8], "little"), "zstd", asbytes=True), 0, []
+    def from_bytes(data: bytes) -> Automaton:
+        at, levels = 0, []
 
         def read(kind: type, size: int) -> np.ndarray:
             nonlocal at
