@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custseg.llm.bpe import Numbered
+from custseg.llm.decontamination import sent_if_small
 from custseg.llm.phrase_automaton import Automaton, packed, unpacked
 from custseg.llm.scratch import Scratch
 from custseg.llm.word_keys import is_separator, mix, slices, text_buffers, word_spans, words_of
@@ -230,10 +231,12 @@ def collocations(
     inside = inside.select("lang", F.col("part").alias("phrase")).distinct()
     n_words = counts.where("size = 0").select("lang", "n")
     of_side = [F.max(F.when(F.col("side") == i, F.col("part_n"))).alias(name) for i, name in enumerate("lr")]
-    cuts = found.groupBy("lang", "phrase", "a", "cut").agg(*of_side).join(n_words, "lang")
+    cuts = found.groupBy("lang", "phrase", "a", "cut").agg(*of_side).join(sent_if_small(n_words), "lang")
     exact = {name: f"cast({name} as decimal(15, 0))" for name in "alrn"}
     score = F.expr(f"(1000 * {exact['a']} * {exact['n']}) div ({exact['l']} * {exact['r']})").alias("score")
     lowest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score, "cut", "l", "r")).alias("lowest"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lowest.score"), F.desc("a"), "phrase"))
-    rows = lowest.join(inside, ["lang", "phrase"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= best)
+    rows = lowest.join(inside, ["lang", "phrase"], "left_anti")
+    for within in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("lowest.score"), F.desc("a"), "phrase"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= best)
     return rows.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "lowest.l", "lowest.r", "n", "lowest.score")

@@ -2,11 +2,13 @@
 
 Texts become templates: numbers, units behind numbers and capitalised names inside sentences turn
 into typed placeholders, letter case and punctuation go. Windows of template words are hashed and
-joined with those of the benchmark. A stretch that matches is a copy only if its slots are
-consistent: the same original value is replaced by the same value everywhere in it.
+joined with those of the benchmark. A window that matches is a copy only if its slots are
+consistent: the same original value is replaced by the same value everywhere in it. One changed
+value thus clears the windows that it contradicts, and no others.
 
-Whether a word looks like a name depends on letter case and on what stands before it, so windows are
-also compared with names as plain words. Windows of little else than values must agree in the values.
+Whether a word looks like a name or a unit depends on letter case and on what stands before it, so
+windows are also compared with names as plain words, and word for word. Windows of little else than
+values are compared word for word only.
 
 Each window of a copy holds a shorter one that starts at a multiple of a few words. Only documents
 that share such a shorter window with the benchmark are compared in full.
@@ -102,10 +104,7 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     cut = {name: F.slice(name, F.col("item_at") + 1, F.col("size")) for name in FORMS}
     as_form = {name: F.struct(F.lit(name).alias("form"), window.alias("window")) for name, window in cut.items()}
     enough = {name: literals(window) >= F.least(F.lit(LITERAL), "size") for name, window in cut.items()}
-    wanted = F.array(
-        F.when(enough["named"], as_form["named"]),
-        F.when(enough["plain"], as_form["plain"]).otherwise(as_form["exact"]),
-    )
+    wanted = F.array(F.when(enough["named"], as_form["named"]), F.when(enough["plain"], as_form["plain"]), as_form["exact"])
     rows = rows.select(F.explode(F.array_compact(wanted)).alias("wanted"), "size", "mark", "item_at")
     return rows.select("wanted.*", "size", "mark", "item_at").distinct()
 
@@ -146,21 +145,21 @@ def contaminated(
     for form, size in kinds:
         own = texts.select("id", F.posexplode(window_keys(F.col(form), size, F.lit(1))).alias("at", "key"))
         found = own if found is None else found.union(own)
-    stretches = found.join(wanted, "key").groupBy("id", "mark", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.min("at").alias("first"), F.max(F.expr("at + size")).alias("last"), F.collect_set("at").alias("windows")
+    matches = found.join(wanted, "key").groupBy("id", "mark", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.first("size").alias("size"), F.collect_set("at").alias("windows")
     )
     alike = items.groupBy("mark").agg(F.collect_set("item").alias("items"), F.first("pattern").alias("pattern"))
-    length = F.col("last") - F.col("first")
-    slots = F.arrays_zip(
-        F.slice("pattern", F.col("first") - F.col("shift") + 1, length).alias("was"),
-        F.slice("exact", F.col("first") + 1, length).alias("now"),
-    )
-    filled = F.filter(slots, lambda s: s["was"] > 0)
-    consistent = F.size(F.array_distinct(filled)) == F.size(F.array_distinct(F.transform(filled, lambda s: s["was"])))
+
+    def consistent(at: Column) -> Column:
+        was, now = F.slice("pattern", at - F.col("shift") + 1, F.col("size")), F.slice("exact", at + 1, F.col("size"))
+        filled = F.filter(F.arrays_zip(was.alias("was"), now.alias("now")), lambda slot: slot["was"] > 0)
+        return F.size(F.array_distinct(filled)) == F.size(F.array_distinct(F.transform(filled, lambda slot: slot["was"])))
+
     return (
-        stretches.join(texts.select("id", "exact"), "id")
+        matches.join(texts.select("id", "exact"), "id")
         .join(alike, "mark")
-        .where(consistent)
+        .withColumn("windows", F.filter("windows", consistent))
+        .where(F.size("windows") > 0)
         .groupBy(F.col("id").alias(key))
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

@@ -127,7 +127,7 @@ def test_benchmark_copies_with_other_values(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(9, item), (8, None)], "item_id long, text string")
     got = {r["doc_id"]: r["items"] for r in contaminated(docs, benchmark).collect()}
-    assert got == {1: [9], 2: [9]}
+    assert got == {1: [9], 2: [9], 3: [9]}
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
@@ -137,6 +137,58 @@ def copies(spark, items: list[str], texts: list[str]) -> dict[int, list[int]]:
     return {r["doc_id"]: r["items"] for r in contaminated(docs, benchmark).collect()}
 
 
+def brute_force_copies(items: list[list[str]], texts: list[list[str]]) -> dict[int, list[int]]:
+    """Copies in texts of plain words, numbers, `km` and capitalised names, by comparing all windows."""
+
+    def template(words: list[str], names: bool) -> list[str]:
+        kinds = []
+        for i, word in enumerate(words):
+            before = words[i - 1] if i else "1"
+            unit = word == "km" and i > 0 and before.isdigit()
+            after_word = not before.isdigit() and kinds[-1:] != ["<u>"]
+            name = names and word.istitle() and after_word
+            kinds.append("<n>" if word.isdigit() else "<u>" if unit else "<p>" if name else word.lower())
+        return kinds
+
+    found: dict[int, list[int]] = {}
+    for at, text in enumerate(texts):
+        for number, item in enumerate(items):
+            size = min(10, len(item))
+            slots = [kind.startswith("<") for kind in template(item, True)]
+            forms = [(template(item, names), template(text, names)) for names in (True, False)]
+            exact = [word.lower() for word in item], [word.lower() for word in text]
+            for i in range(len(item) - size + 1):
+                few = [sum(not w.startswith("<") for w in own[i : i + size]) < min(5, size) for own, _ in forms]
+                compared = [exact, *(form for form, vague in zip(forms, few, strict=True) if not vague)]
+                for j in range(len(text) - size + 1):
+                    pairs = {(a, b) for a, b, slot in zip(exact[0][i:], exact[1][j : j + size], slots[i : i + size], strict=False) if slot}
+                    if len(pairs) == len({a for a, _ in pairs}) and any(a[i : i + size] == b[j : j + size] for a, b in compared):
+                        found.setdefault(at, []).append(number)
+    return {at: sorted(set(numbers)) for at, numbers in found.items()}
+
+
+def test_benchmark_copies_equal_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = "we go to see him at Rome Paris Oslo 7 12 30 7 km km old new red".split()
+    items = [rng.choices(vocabulary, k=rng.randint(4, 30)) for _ in range(25)]
+    texts = []
+    for _ in range(60):
+        text = [*rng.choice(items)]
+        for _ in range(rng.randint(0, 3)):
+            old, new = rng.choice(vocabulary), rng.choice(vocabulary)
+            every = rng.random() < 0.5
+            text = [new if word == old and (every or rng.random() < 0.5) else word for word in text]
+        texts.append(rng.choices(vocabulary, k=5) + text + rng.choices(vocabulary, k=5))
+    want = brute_force_copies(items, texts)
+    assert copies(spark, [*map(" ".join, items)], [*map(" ".join, texts)]) == want and 20 < len(want) < 60
+
+
+def test_one_changed_value_does_not_clear_a_copy(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(49)]
+    item = " ".join([*words[:10], "7", *words[10:40], "7", *words[40:]])
+    assert copies(spark, [item], [item.replace("7", "8", 1), " ".join(item.split()[:20]), item]) == {0: [0], 1: [0], 2: [0]}
+
+
 def test_benchmark_items_that_share_a_template(spark):
     items = [f"Tom buys 3 pens and {n} books at the shop in town" for n in (3, 5)]
     assert copies(spark, items, ["So " + items[1], items[0].replace("3", "8")]) == {0: [1], 1: [0, 1]}
