@@ -41,6 +41,27 @@ def test_csv_records():
     assert read(GOOD, '2,B,"' + "x" * 200_000) == [(1, "ok", "1"), (2, "quarantined", None)]
 
 
+@pytest.mark.parametrize("field", range(8))
+@pytest.mark.parametrize("after", [[], [GOOD], [GOOD, GOOD], ['3,C,"Cup, red",2,5/3/2024 9:07,1.5,7,UK', GOOD]])
+def test_a_quote_that_is_never_closed_costs_one_record(field, after):
+    fields = GOOD.split(",")
+    fields[field] = '"' + fields[field]
+    rows = read(GOOD, ",".join(fields), *after)
+    assert [status for _, status, _ in rows] == ["ok", "quarantined", *["ok"] * len(after)]
+    assert [number for number, _, _ in rows] == [*range(1, len(rows) + 1)]
+
+
+def test_quoted_fields_may_hold_lines():
+    text = GOOD.replace("Mug", '"Mug, ""red""\r\n\nand blue"')
+    assert read(text, GOOD) == [(1, "ok", "1"), (2, "ok", "1")] == read(GOOD, text)
+
+
+@pytest.mark.parametrize("cell", [("n", "3000000"), ("n", "-1000000"), ("n", "nan"), ("d", "no date"), ("s", "99"), ("n", "1,5")])
+def test_a_bad_date_cell_costs_one_record(cell):
+    rows = ["<row>" + cells(("inlineStr", "9"), date) + "</row>" for date in (("n", "45000.5"), cell, ("n", "1"))]
+    assert [r["status"] for r in exports.read_workbook(workbook(NAMES + "".join(rows)))] == ["ok", "quarantined", "ok"]
+
+
 def test_workbook_rows_without_number_and_iso_dates():
     row = "<row>" + cells(("inlineStr", "9"), ("d", "2024-03-05T09:07:00"), ("n", "4")) + "</row>"
     (record,) = exports.read_workbook(workbook(NAMES + row))
