@@ -60,7 +60,7 @@ JOBS = {
     approx_jobs: ["approx_customer_frequency", "approx_rfm_quantiles", "approx_top_products", "sampled_segment_profile"],
     campaign_jobs: ["cohort_retention", "product_pair_rules", "recommend_unbought_product"],
     incremental_jobs: ["upsert_customer_rfm"],
-    model_review_jobs: ["backtest_saved_model", "promote_better_model"],
+    model_review_jobs: ["backtest_saved_model", "promote_better_model", "assign_promoted_segments"],
     segment_sql: ["recommend_product_sql"],
 }
 

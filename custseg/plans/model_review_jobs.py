@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.operators import kmeans, rfm
-from custseg.operators.model import score
+from custseg.operators.model import SegmentModel, score
 from custseg.operators.separation import silhouette
 from custseg.plans.rfm_jobs import AS_OF, CUSTOMER_RFM_AS_OF_SQL, ZSCORES_CTE_SQL
 from custseg.plans.sql_common import CUSTOMER_RFM_CTE_SQL
@@ -71,17 +71,36 @@ SELECT rfm.CustomerID, k_final.label AS then_label, today.label AS now_label, k_
 FROM rfm LEFT JOIN k_final USING (CustomerID) LEFT JOIN today ON today.CustomerID = rfm.CustomerID"""
 
 
+def promotions(spark: SparkSession, data_dir: str) -> str:
+    """The model store that promotions write to."""
+    return os.path.join(job_dir(spark, "promote_better_model", data_dir), "model")
+
+
+def model_in_use(spark: SparkSession, data_dir: str) -> SegmentModel:
+    """The last promoted model, unless ``segment_centres`` has a later version."""
+    stored = model_in_force(spark, data_dir)
+    promoted = model_store.model_in_force(spark, promotions(spark, data_dir))
+    return stored if promoted is None or promoted.version < stored.version else promoted
+
+
+def assign_promoted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every current customer with the model in use after the last promotion."""
+    model = model_in_use(spark, data_dir)
+    return score(current_rfm(spark, data_dir), model).withColumn("model_version", F.lit(int(model.version)))
+
+
 def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain, and put the new model in force only if it separates today's customers better.
+    """Retrain, and put the new model in use only if it separates today's customers better.
 
     Both models are judged on the same standardised features. A winner is
-    saved with its labels as the next version; a loser leaves no trace in the
-    store, and earlier versions stay in any case.
+    saved with its labels under a version of its own, and is what the next run
+    compares with; a loser leaves no trace in the store. Earlier versions stay.
     """
     folder = job_dir(spark, "promote_better_model", data_dir)
-    stored = model_in_force(spark, data_dir)
+    stored = model_in_use(spark, data_dir)
+    version = next_version(spark, promotions(spark, data_dir), stored.version)
     run = prepare(spark, invoice_lines(spark, data_dir), os.path.join(folder, "candidate"))
-    new = fitted_model(run, kmeans.fit_lloyd(run.z, run.z_columns, K), stored.version + 1)
+    new = fitted_model(run, kmeans.fit_lloyd(run.z, run.z_columns, K), version)
     candidates = {"stored": stored, "new": new}
     found = {name: silhouette(score(run.rfm, m).join(run.z, CUSTOMER_ID), run.z_columns) for name, m in candidates.items()}
     run.z.unpersist()
@@ -89,7 +108,7 @@ def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if winner == "new":
         labels = score(run.rfm, new).select(CUSTOMER_ID, "ClusterLabel")
         labels.write.mode("overwrite").parquet(os.path.join(folder, "labels", f"model_version={new.version}"))
-        model_store.commit(spark, os.path.join(folder, "model"), new)
+        model_store.commit(spark, promotions(spark, data_dir), new)
     rows = [(name, int(m.version), *found[name], name == winner) for name, m in candidates.items()]
     return spark.createDataFrame(
         rows, "candidate string, model_version int, segments int, silhouette double, in_force boolean"
