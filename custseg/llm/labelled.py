@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from custseg.llm.word_keys import slices, text_buffers
+
+#: Bytes of text that are scored together; a longer text is scored alone, by models that sum it up in parts.
+SCORED_BYTES = 1 << 20
+
 
 def training_texts(docs: DataFrame, labels: DataFrame, most: int, key: str = "doc_id", text: str = "text") -> pa.Table:
     """Up to `most` labelled texts, half of them of each label if there are enough: `text`, `label`.
@@ -31,8 +36,8 @@ def scored(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], text: str =
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            for first in range(0, table.num_rows, 1000):
-                part = table.slice(first, 1000)
+            for first, last in slices(text_buffers(table[text])[1], SCORED_BYTES):
+                part = table.slice(first, last - first)
                 found = pa.array(score(part[text]), pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, name])
 

@@ -18,21 +18,27 @@ from custseg.llm.word_keys import Words, text_buffers, window_keys, words_of
 #: Labelled texts that are learned from at most, word features, and the length of their vectors.
 TRAINING_TEXTS, WORDS, FACTORS = 4000, 1 << 14, 8
 PASSES, RATE = 6, 0.05
+#: Words or bytes of a long text that are summed up at a time.
+BLOCK = 1 << 16
 #: Bytes that are counted per text: capitals, digits, line ends, bars and other signs.
 CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b"|", b"!?", b".,", b"#*$%&<>@~^=+_\\/{}[]"]
 
 
+def byte_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each byte occurs in each text, a row each."""
+    found = np.zeros((len(offsets) - 1, 256), np.int64)
+    for row, first, last in zip(found, offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        for at in range(first, last, BLOCK):
+            row += np.bincount(data[at : min(last, at + BLOCK)], minlength=256)
+    return found
+
+
 def structure(column: pa.Array, words: Words) -> np.ndarray:
     """Measures of each text, a row each: shares of byte classes and repeated words, length."""
     data, offsets = text_buffers(column)
     counts = np.maximum(words.counts, 1)
-    base = data[offsets[0] : offsets[-1]]
-    rows = []
-    for signs in CLASSES:
-        table = np.zeros(256, np.int64)
-        table[list(signs)] = 1
-        total = np.concatenate([[0], np.cumsum(table[base])])
-        rows.append(np.diff(total[offsets - offsets[0]]) / counts)
+    found = byte_counts(data, offsets)
+    rows = [found[:, list(signs)].sum(1) / counts for signs in CLASSES]
     size = np.diff(offsets)
     rows += [np.log1p(words.counts), np.log1p(size), size / counts]
     of_text = np.repeat(np.arange(len(words.ends)), words.counts)
@@ -66,9 +72,11 @@ class Machine:
 
     def sums(self, ids: np.ndarray, value: np.ndarray, ends: np.ndarray, measures: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: sum of weights, of vectors, and of squared vectors."""
-        own = np.column_stack([self.weights[:WORDS], self.vectors[:WORDS], (self.vectors[:WORDS] ** 2).sum(1)])[ids]
-        total = np.concatenate([np.zeros((1, FACTORS + 2)), np.cumsum(own, 0)])
-        total = np.diff(total[np.concatenate([[0], ends])], axis=0)
+        own = np.column_stack([self.weights[:WORDS], self.vectors[:WORDS], (self.vectors[:WORDS] ** 2).sum(1)])
+        total = np.zeros((len(ends), FACTORS + 2))
+        for at in range(0, len(ids), BLOCK):
+            some = np.concatenate([np.zeros((1, FACTORS + 2)), np.cumsum(own[ids[at : at + BLOCK]], 0)])
+            total += np.diff(some[np.clip(np.concatenate([[0], ends]) - at, 0, len(some) - 1)], axis=0)
         linear = value * total[:, 0] + measures @ self.weights[WORDS:]
         vectors = value[:, None] * total[:, 1:-1] + measures @ self.vectors[WORDS:]
         squares = value**2 * total[:, -1] + measures**2 @ (self.vectors[WORDS:] ** 2).sum(1)

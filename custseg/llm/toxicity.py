@@ -9,8 +9,10 @@ triples, the trained machine is one weight per triple, and a text is scored in l
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -27,6 +29,9 @@ STEPS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 #: Digits that are written for letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 SKIP, TABLE = 255, 0x3000
+#: Characters of a long text that are scored at a time, and white space between words of two letters or more.
+PART_CHARS = 1 << 17
+BETWEEN_WORDS = re.compile(r"(?<=[a-z]{2})\s(?=[a-z]{2})", re.IGNORECASE | re.ASCII)
 
 
 @cache
@@ -46,6 +51,15 @@ def letter_codes() -> np.ndarray:
     return codes
 
 
+def parts(text: str) -> Iterator[str]:
+    """A text in parts of about PART_CHARS characters, cut where no letters are set apart."""
+    first = 0
+    while len(text) - first > PART_CHARS and (cut := BETWEEN_WORDS.search(text, first + PART_CHARS)):
+        yield text[first : cut.start()]
+        first = cut.start()
+    yield text[first:]
+
+
 def letters(text: str) -> np.ndarray:
     """Letter codes of a text, with 0 behind every word. Letters set apart make one word."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -102,7 +116,9 @@ class Machine:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic; null and empty texts hold no word and score lowest."""
-        worst = [products(letters(t.as_py() or ""), self.weights).max(initial=0.0) for t in texts]
+        worst = [
+            max(products(letters(part), self.weights).max(initial=0.0) for part in parts(t.as_py() or "")) for t in texts
+        ]
         return chance(self.slope * np.array(worst, float) + self.offset)
 
 

@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed together; a longer text makes a slice of its own.
+#: Bytes of text that are hashed together; only a longer word takes more.
 SLICE_BYTES = 1 << 18
 #: Words whose windows are hashed together.
 WINDOW_SLICE = 1 << 15
@@ -120,10 +120,13 @@ def words_of(column: pa.Array | pa.ChunkedArray, fold_case: bool = False, separa
     for first, last in slices(offsets):
         part = data[offsets[first] : offsets[last]]
         starts, upto = word_spans(part, offsets[first : last + 1], separators)
-        if len(starts):
-            up, down = power_pair(WORD_BASE, len(part))
-            sums = np.add.reduceat(byte_values(fold_case, separators)[part] * up[: len(part)], starts)
-            keys.append(mix(sums * down[starts]))
+        # A long text is hashed in parts that begin with a word.
+        cuts = np.unique(np.searchsorted(starts, [*range(0, len(part), SLICE_BYTES), len(part)])).tolist()
+        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+            some = part[starts[i] : starts[j] if j < len(starts) else len(part)]
+            up, down = power_pair(WORD_BASE, len(some))
+            sums = np.add.reduceat(byte_values(fold_case, separators)[some] * up[: len(some)], starts[i:j] - starts[i])
+            keys.append(mix(sums * down[starts[i:j] - starts[i]]))
         ends.append(upto + total)
         total += len(starts)
     return Words(

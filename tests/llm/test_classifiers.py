@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from custseg.llm import quality_model, toxicity
 
@@ -40,3 +41,14 @@ def test_quality_learns_structure():
     scores = machine.score(junk(table, labels)["text"].combine_chunks())
     assert sum((s >= 0.5) == bool(y) for s, y in zip(scores, labels, strict=True)) >= 0.95 * len(labels)
     assert all(0 <= s <= 1 for s in machine.score(pa.array(["", None])))
+
+
+def test_long_texts_score_alike_in_parts(monkeypatch):
+    table, _ = sample(5, str)
+    quality, toxic = (model.train(table, 1 / 3) for model in (quality_model, toxicity))
+    long = pa.array([" ".join(table["text"].to_pylist()[:40]) + " i d i o t", "", None, "one"])
+    whole = [quality.score(long), toxic.score(long)]
+    monkeypatch.setattr(quality_model, "BLOCK", 100)
+    monkeypatch.setattr(toxicity, "PART_CHARS", 50)
+    assert quality.score(long) == pytest.approx(whole[0], abs=1e-9)
+    assert toxic.score(long) == pytest.approx(whole[1], abs=1e-9)
