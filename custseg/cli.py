@@ -38,7 +38,7 @@ JOBS = {
     line_jobs: [
         "drop_incomplete_lines", "line_totals", "parse_invoice_dates", "latest_invoice", "days_before",
         "quarantine_invalid_lines", "dedupe_invoice_lines", "invoice_quality_report", "snapshot_raw_lines",
-        "snapshot_raw_lines_csv",
+        "snapshot_raw_lines_csv", "match_returns",
     ],
     rfm_jobs: [
         "invoice_line_counts", "customer_recency", "customer_frequency", "customer_monetary", "customer_rfm",
@@ -50,7 +50,7 @@ JOBS = {
         "model_version_drift", "new_customer_scoring", "customer_centre_distances", "label_raw_lines",
         "segment_profile", "segment_value", "best_segment", "segment_product_counts", "top_products_per_segment",
         "recommend_per_segment", "recommend_product_stored_model", "segment_migration",
-        "segment_assignment_history", "monthly_segment_sizes",
+        "segment_assignment_history", "monthly_segment_sizes", "segment_at_purchase",
     ],
     training_jobs: [
         "train_segments", "kmeans_centres", "train_segments_elbow", "train_or_reuse_model", "segment_report",

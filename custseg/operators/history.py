@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custseg.functions.dates import local_moment
+from custseg.operators.model import SegmentModel, score
+from custseg.operators.rfm import NEW_INVOICE_DATE
 from custseg.schema import CUSTOMER_ID
 
 LABEL = "ClusterLabel"
@@ -22,6 +25,31 @@ def migration(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def labels_by_version(snapshots: DataFrame, models: list[SegmentModel]) -> DataFrame:
+    """What each model said of every customer when it was trained: the customer, `model_version` and label.
+
+    `snapshots` holds the RFM table `as_of` the moment each model was trained.
+    """
+    found = []
+    for model in models:
+        then = snapshots.where(F.col("as_of") == local_moment(model.trained_at))
+        found.append(score(then, model).select(CUSTOMER_ID, F.lit(int(model.version)).alias("model_version"), LABEL))
+    return reduce(DataFrame.unionByName, found)
+
+
+def label_at_purchase(dated: DataFrame, labels: DataFrame, models: list[SegmentModel]) -> DataFrame:
+    """Add to each line the model version in force at its date, and the label that it gave the customer.
+
+    The version follows from the date alone, so lines meet only the label
+    that was valid for them.
+    """
+    version = F.lit(None).cast("int")
+    for model in sorted(models, key=lambda m: (m.trained_at, m.version)):
+        version = F.when(F.col(NEW_INVOICE_DATE) >= local_moment(model.trained_at), F.lit(int(model.version))).otherwise(version)
+    lines = dated.withColumn("model_version", version)
+    return lines.join(labels, [CUSTOMER_ID, "model_version"], "left").select(*lines.columns, LABEL)
+
+
 HISTORY_COLUMNS = [CUSTOMER_ID, "model_version", LABEL, "valid_from", "valid_to", "is_current"]
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custseg.operators import cleaning, rfm
+from custseg.operators import cleaning, returns, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, PRICED_LINES_SQL, parsed_date_sql
 from custseg.schema import LINE_COLUMNS, LINE_SCHEMA
 from custseg.sources.delimited import read_csv, write_csv
 from custseg.sources.snapshots import snapshot_lines
-from custseg.sources.tables import invoice_lines, job_dir, path_exists, write_and_read
+from custseg.sources.tables import invoice_lines, job_dir, materialise, path_exists, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -183,3 +183,8 @@ def snapshot_raw_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(job_dir(spark, "snapshot_raw_lines_csv", data_dir), "raw_lines")
     write_csv(invoice_lines(spark, data_dir).select(*LINE_COLUMNS), path)
     return read_csv(spark, path, LINE_SCHEMA)
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that returned units came from, oldest first, and the returned units without one."""
+    return returns.match_returns(materialise(returns.stock_entries(invoice_lines(spark, data_dir))))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.operators import history, ranking, rfm, scoring, segments
-from custseg.operators.model import SegmentModel, assign_segments, latest_version_rows, load_model
+from custseg.operators.model import SegmentModel, assign_segments, latest_version_rows, load_model, model_from_rows
 from custseg.plans.sql_common import CUSTOMER_RFM_CTE_SQL, PRICED_LINES_SQL
 from custseg.schema import CUSTOMER_ID, LINE_COLUMNS
 from custseg.sources.tables import invoice_lines, job_dir, materialise, read_table, write_and_read
@@ -497,3 +497,19 @@ mix AS (
   GROUP BY ALL
 )
 SELECT ClusterLabel, Country, lines, customers, lines / sum(lines) OVER (PARTITION BY ClusterLabel) AS line_share FROM mix"""
+
+
+def segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer line with the segment its customer was in at the time of the purchase.
+
+    Each stored model labels the customers as they stood when it was trained;
+    a line takes the label of the latest model trained at or before its date.
+    """
+    lines = invoice_lines(spark, data_dir)
+    versions: dict[int, list] = {}
+    for row in read_table(spark, data_dir, "segment_centres").collect():
+        versions.setdefault(row["model_version"], []).append(row)
+    models = [model_from_rows(rows) for rows in versions.values()]
+    snapshots = materialise(rfm.rfm_snapshots(lines, sorted({model.trained_at for model in models})))
+    dated = rfm.with_invoice_date(lines.where(F.col(CUSTOMER_ID).isNotNull()))
+    return history.label_at_purchase(dated, history.labels_by_version(snapshots, models), models)
