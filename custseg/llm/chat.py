@@ -1,15 +1,14 @@
 """Turn records of differing layout into chat turns, and turns into training text.
 
-A record's layout is recognised by a fingerprint: the hash of the nested field paths that make the
-layout, whatever else the record has. It selects a declarative mapping that says where the turns are. Formatted texts mark turns
-with control strings; the same strings inside a text are escaped, so every text can be read back.
+Each record has a fingerprint: the hash of its nested field paths, as far as any layout knows them. A
+layout is chosen once for each different fingerprint; the fingerprint of a record then selects the
+declarative mapping that says where its turns are. Formatted texts mark turns with control strings;
+the same strings inside a text are escaped, so every text can be read back.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,27 +69,28 @@ def present_paths(layouts: tuple[Layout, ...]) -> Column:
     return F.array_compact(F.array(*has))
 
 
-def layout_fingerprint(paths: Column, layouts: tuple[Layout, ...]) -> Column:
-    """Fingerprint of the layout with the most paths of those that are all there, the first of equals;
-    null if there is none."""
-    fitting = []
-    for layout in sorted(layouts, key=lambda layout: -len(layout.paths)):
-        complete = reduce(and_, (F.array_contains(paths, path) for path in layout.paths))
-        fitting.append(F.when(complete, fingerprint(F.array(*map(F.lit, layout.paths)))))
-    return F.coalesce(*fitting)
+def best_layout(paths: list[str], layouts: tuple[Layout, ...]) -> Layout | None:
+    """The layout with the most paths of those that are all there, the first of equals."""
+    fitting = [layout for layout in layouts if set(layout.paths) <= set(paths)]
+    return max(fitting, key=lambda layout: len(layout.paths), default=None)
 
 
 def canonical_turns(records: DataFrame, key: str, record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """`key`, `layout`, `turn`, `role`, `text` for every turn of the records (a variant each).
 
     A null text is empty, a null role too. A record of unknown layout gives one row with a null
-    `layout`, so that it can be found; a known one with an empty list gives none.
+    `layout`, so that it can be found; a known one with an empty list gives none. The records are read
+    twice, first for their different fingerprints, of which the known paths allow a limited number.
     """
-    rows = records.select(F.col(key), record.alias("record")).withColumn("paths", present_paths(layouts))
-    rows = rows.withColumn("mark", layout_fingerprint(F.col("paths"), layouts))
+    rows = records.select(F.col(key), record.alias("record"))
+    paths = present_paths(layouts)
+    marks: dict[Layout | None, list[int]] = {}
+    for mark, found in rows.select(fingerprint(paths), paths).distinct().collect():
+        marks.setdefault(best_layout(found, layouts), []).append(mark)
+    rows = rows.withColumn("mark", fingerprint(paths))
     name, turns = F.lit(None).cast("string"), F.expr(f"cast(array(null) as {TURNS})")
     for layout in layouts:
-        fits = F.col("mark") == fingerprint(F.array(*map(F.lit, layout.paths)))
+        fits = F.col("mark").isin(marks.get(layout, []))
         name = F.when(fits, layout.name).otherwise(name)
         turns = F.when(fits, F.expr(f"cast({layout.turns} as {TURNS})")).otherwise(turns)
     rows = rows.select(key, name.alias("layout"), F.explode(turns).alias("said"))

@@ -7,14 +7,15 @@ a text is kept if no rule rejects it.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Texts that are timed at most, and the share of a table that is drawn for them.
-SAMPLE_TEXTS, SAMPLE_SHARE = 2000, 0.05
+#: Texts that rules are timed on, about, and how often; the shortest time counts.
+SAMPLE_TEXTS, TIMINGS = 2000, 3
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 
@@ -82,36 +83,41 @@ def measured(docs: DataFrame, text: str) -> DataFrame:
 
 
 def ordered(sample: DataFrame, rules: tuple[Rule, ...]) -> list[Rule]:
-    """The rules by rejected texts per second on a sample, best first."""
+    """The rules by rejected texts for the time they take on a sample, best first.
+
+    Times are compared as powers of two, so that small differences do not change the order.
+    """
     sample = sample.persist()
 
     def run(condition: str) -> tuple[int, float]:
-        began = time.perf_counter()
-        count = sample.agg(F.count_if(F.expr(condition))).first()[0]
-        return count, time.perf_counter() - began
+        times = []
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            count = sample.agg(F.count_if(F.expr(condition))).first()[0]
+            times.append(time.perf_counter() - began)
+        return count, min(times)
 
     try:
-        _, idle = min((run("text is null") for _ in range(2)), key=lambda r: r[1])
-        gain = {}
-        for rule in rules:
-            rejected, seconds = run(rule.rejects)
-            gain[rule] = rejected / max(seconds - idle, 0.001)
+        idle = min(run("text is null")[1] for _ in range(2))
+        found = {rule: run(rule.rejects) for rule in rules}
     finally:
         sample.unpersist()
+    gain = {rule: rejected / 2 ** round(math.log2(max(seconds - idle, 0.01))) for rule, (rejected, seconds) in found.items()}
     return sorted(rules, key=gain.get, reverse=True)
 
 
 def with_verdicts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """`docs` with the measures, `base_failed`, `rejected_by` (the rule, or null) and `kept`.
+    """`docs` with the measures, `base_failed` and `kept`, which do not depend on the order of the rules.
 
     Null and empty texts have no words and fail. Columns of `docs` that are named like a result are
     replaced; repeated rows are judged one by one.
     """
-    results = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rejected_by", "kept"}
+    results = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"}
     docs = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in results])
-    sample = measured(docs.select(F.col(text).alias("text")).sample(SAMPLE_SHARE, seed=1).limit(SAMPLE_TEXTS), "text")
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    sample = measured(docs.select(F.col(text).alias("text")).sample(share, seed=1), "text")
     failed = F.expr(BASE)
-    first = F.when(failed, "base")
+    kept = F.when(failed, False)
     for rule in ordered(sample, rules):
-        first = first.when(F.expr(rule.rejects.replace("text", f"`{text}`") if text != "text" else rule.rejects), rule.name)
-    return measured(docs, text).withColumns({"base_failed": failed, "rejected_by": first}).withColumn("kept", F.col("rejected_by").isNull())
+        kept = kept.when(F.expr(rule.rejects.replace("text", f"`{text}`") if text != "text" else rule.rejects), False)
+    return measured(docs, text).withColumns({"base_failed": failed, "kept": kept.otherwise(True)})

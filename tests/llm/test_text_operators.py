@@ -249,5 +249,13 @@ def test_hosts(spark):
 
 def test_quality_rules(docs):
     rows = {r["doc_id"]: r for r in with_verdicts(docs).collect()}
+    for i, text in texts().items():
+        own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+        windows = Counter(zip(own, own[1:], own[2:], strict=False))
+        repeated = {j for k in range(len(own) - 2) if windows[(*own[k : k + 3],)] > 1 for j in range(k, k + 3)}
+        symbols = sum((text or "").count(sign) for sign in "#*$%&|<>")
+        want = (len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated))
+        assert tuple(rows[i][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
+        assert rows[i]["base_failed"] == (len(own) < 50 or 100 * len(repeated) > 50 * len(own))
     assert len(rows) == len(texts()) and not rows[0]["kept"] and not rows[1]["kept"]
     assert rows[10]["kept"] and rows[10]["n_words"] == 80
