@@ -7,8 +7,8 @@ consistent: the same original value is replaced by the same value everywhere in
 value thus clears the windows that it contradicts, and no others.
 
 Whether a word looks like a name or a unit depends on letter case and on what stands before it, so
-windows are also compared with names as plain words, and word for word. Windows of little else than
-values are compared word for word only.
+windows are also compared with placeholders for numbers only. A copy that is the same word for word is
+then always found. Windows of little else than values must agree in the values.
 
 Each window of a copy holds a shorter one that starts at a multiple of a few words. Only documents
 that share such a shorter window with the benchmark are compared in full.
@@ -48,17 +48,25 @@ def exact_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(spaced(text), r"(?<!\d)[\p{P}\p{S}]+|[\p{P}\p{S}]+(?!\d)", "")), " ")
 
 
-def template_words(text: Column, names: bool = True) -> Column:
-    """One template word for each exact word; without `names`, names stay as they are."""
+def number_words(text: Column) -> Column:
+    """Words in lower case with a placeholder for each number."""
+    return plain_words(F.regexp_replace(spaced(text), r"\d+(?:[.,:]\d+)*", NUMBER))
+
+
+def template_words(text: Column) -> Column:
+    """Words in lower case with placeholders for numbers, units behind them, and names."""
     text = F.regexp_replace(spaced(text), r"\d+(?:[.,:]\d+)*", NUMBER)
     text = F.regexp_replace(text, f"(?<={NUMBER}) (?i:{'|'.join(UNITS.split())})(?![^ .,;:!?])", f" {UNIT}")
-    if names:
-        text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME)
+    return plain_words(F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME))
+
+
+def plain_words(text: Column) -> Column:
+    """Words between single spaces, without letter case and signs other than those of placeholders."""
     return F.split(F.lower(F.regexp_replace(text, r"[\p{P}\p{S}&&[^⟨⟩]]+", "")), " ")
 
 
 #: The forms in which windows are compared.
-FORMS = {"named": template_words, "plain": lambda text: template_words(text, names=False), "exact": exact_words}
+FORMS = {"named": template_words, "plain": number_words, "exact": exact_words}
 
 
 def literals(words: Column) -> Column:
@@ -104,7 +112,10 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     cut = {name: F.slice(name, F.col("item_at") + 1, F.col("size")) for name in FORMS}
     as_form = {name: F.struct(F.lit(name).alias("form"), window.alias("window")) for name, window in cut.items()}
     enough = {name: literals(window) >= F.least(F.lit(LITERAL), "size") for name, window in cut.items()}
-    wanted = F.array(F.when(enough["named"], as_form["named"]), F.when(enough["plain"], as_form["plain"]), as_form["exact"])
+    wanted = F.array(
+        F.when(enough["named"], as_form["named"]),
+        F.when(enough["plain"], as_form["plain"]).otherwise(as_form["exact"]),
+    )
     rows = rows.select(F.explode(F.array_compact(wanted)).alias("wanted"), "size", "mark", "item_at")
     return rows.select("wanted.*", "size", "mark", "item_at").distinct()
 

@@ -140,13 +140,13 @@ def copies(spark, items: list[str], texts: list[str]) -> dict[int, list[int]]:
 def brute_force_copies(items: list[list[str]], texts: list[list[str]]) -> dict[int, list[int]]:
     """Copies in texts of plain words, numbers, `km` and capitalised names, by comparing all windows."""
 
-    def template(words: list[str], names: bool) -> list[str]:
+    def template(words: list[str], typed: bool) -> list[str]:
         kinds = []
         for i, word in enumerate(words):
             before = words[i - 1] if i else "1"
-            unit = word == "km" and i > 0 and before.isdigit()
+            unit = typed and word == "km" and i > 0 and before.isdigit()
             after_word = not before.isdigit() and kinds[-1:] != ["<u>"]
-            name = names and word.istitle() and after_word
+            name = typed and word.istitle() and after_word
             kinds.append("<n>" if word.isdigit() else "<u>" if unit else "<p>" if name else word.lower())
         return kinds
 
@@ -155,11 +155,11 @@ def brute_force_copies(items: list[list[str]], texts: list[list[str]]) -> dict[i
         for number, item in enumerate(items):
             size = min(10, len(item))
             slots = [kind.startswith("<") for kind in template(item, True)]
-            forms = [(template(item, names), template(text, names)) for names in (True, False)]
+            forms = [(template(item, typed), template(text, typed)) for typed in (True, False)]
             exact = [word.lower() for word in item], [word.lower() for word in text]
             for i in range(len(item) - size + 1):
                 few = [sum(not w.startswith("<") for w in own[i : i + size]) < min(5, size) for own, _ in forms]
-                compared = [exact, *(form for form, vague in zip(forms, few, strict=True) if not vague)]
+                compared = [forms[0]] * (not few[0]) + [exact if few[1] else forms[1]]
                 for j in range(len(text) - size + 1):
                     pairs = {(a, b) for a, b, slot in zip(exact[0][i:], exact[1][j : j + size], slots[i : i + size], strict=False) if slot}
                     if len(pairs) == len({a for a, _ in pairs}) and any(a[i : i + size] == b[j : j + size] for a, b in compared):
