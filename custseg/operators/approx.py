@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custseg.schema import CUSTOMER_ID, FEATURES, INVOICE_NO
+from custseg.schema import CUSTOMER_ID, DESCRIPTION, FEATURES, INVOICE_NO
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
@@ -39,6 +39,22 @@ def approx_quantiles(rfm: DataFrame, quantiles: list[float] = DECILES, accuracy:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def top_products(labelled_lines: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` most frequent descriptions per segment, from sketches of frequent items.
+
+    A sketch keeps at most ``tracked`` counters, whatever the number of
+    products and lines. An estimate is off by about 3.5 / ``tracked`` of the
+    segment's described lines at most, and exact while all products fit.
+    """
+    found = labelled_lines.where(F.col(DESCRIPTION).isNotNull()).groupBy("ClusterLabel")
+    found = found.agg(F.expr(f"approx_top_k({DESCRIPTION}, {int(tracked) // 10}, {int(tracked)})").alias("top"))
+    # More than n are asked for, so that equal estimates can be ranked by description.
+    ranked = F.array_sort(F.transform("top", lambda t: F.struct((-t["count"]).alias("less"), t["item"].alias("item"))))
+    return found.select("ClusterLabel", F.posexplode(F.slice(ranked, 1, n)).alias("at", "t")).select(
+        "ClusterLabel", (F.col("at") + 1).alias("rank"), F.col("t.item").alias(DESCRIPTION), (-F.col("t.less")).alias("est_count")
+    )
+
+
 def in_customer_sample(customer: Column, fraction: float, seed: int) -> Column:
     """Consistent Bernoulli sample of customers.
 

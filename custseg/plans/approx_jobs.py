@@ -25,17 +25,9 @@ def approx_rfm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most frequent products per segment of the model in force.
-
-    Counting uses the (customer, description) pre-aggregation of
-    ``segments.product_counts``: each task holds one counter per distinct
-    key it sees and the hash aggregate spills when that exceeds memory, so
-    the pass is bounded by the catalogue, not by the number of lines. The
-    counts are exact, which is within any allowed error.
-    """
+    """Ten most frequent products per segment of the model in force, estimated in one pass over the lines."""
     labelled, _ = scored_customers(spark, data_dir)
-    counts = segments.product_counts(invoice_lines(spark, data_dir), labelled)
-    return segments.top_products(counts, 10).withColumnRenamed("count", "est_count")
+    return approx.top_products(segments.label_lines(invoice_lines(spark, data_dir), labelled))
 
 
 def sampled_segment_profile(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION,
