@@ -72,7 +72,8 @@ def merge_history(history: DataFrame, current: DataFrame, model_version: int, ru
     open rows are closed at ``run_at`` and a new open row is added, as for
     new customers. Customers missing from ``current`` get their open row
     closed. Closed rows pass through. Merging the same labels at the same
-    ``run_at`` again changes nothing.
+    ``run_at`` again changes nothing; other labels at the same ``run_at``
+    replace those of the earlier merge.
     """
     at = local_moment(run_at)
     closed = history.where(F.col("valid_to").isNotNull())
@@ -86,7 +87,7 @@ def merge_history(history: DataFrame, current: DataFrame, model_version: int, ru
     same = (F.col("model_version") == F.col("cur_version")) & (F.col(LABEL) == F.col("cur_label"))
     has_open = F.col("valid_from").isNotNull()
     has_cur = F.col("cur_label").isNotNull()
-    kept_or_closed = both.where(has_open).select(
+    kept_or_closed = both.where(has_open & ((has_cur & same) | (F.col("valid_from") != at))).select(
         CUSTOMER_ID,
         "model_version",
         LABEL,

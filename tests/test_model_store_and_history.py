@@ -128,3 +128,17 @@ def test_partly_written_newest_version_means_retraining(spark, small_dir, tmp_pa
         spark, invoice_lines(spark, small_dir), seeded.unionByName(partial), str(tmp_path / "run")
     )
     assert trained.version == top + 2 and trained.k == 4
+
+
+def test_a_second_merge_at_the_same_moment_replaces_the_first(spark):
+    def labels(*rows):
+        return spark.createDataFrame(rows, "CustomerID long, ClusterLabel int")
+
+    start, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    prior = labels((1, 0), (2, 0)).selectExpr("*", "3 as model_version", "timestamp_ntz'2024-01-01 00:00:00' as scored_at")
+    table = history.history_from_prior(prior)
+    for current in (labels((1, 1), (2, 0), (3, 1)), labels((1, 2), (2, 0))):
+        table = history.merge_history(table, current, 3, later)
+    assert sorted((r["CustomerID"], r["valid_from"], r["ClusterLabel"]) for r in table.collect()) == [
+        (1, start, 0), (1, later, 2), (2, start, 0)
+    ]
