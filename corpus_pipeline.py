@@ -1,5 +1,10 @@
 """Prepare documents for language-model training: drop what is toxic, nearly the same or part of a
-benchmark, cut repeated passages, and encode the rest as tokens."""
+benchmark, cut repeated passages, and encode the rest as tokens.
+
+Null and empty texts pass every stage and have no tokens. Repeated rows are treated alike, and stay
+or go together. Without documents the result is empty; without labels or benchmark items nothing is
+dropped for them.
+"""
 
 from __future__ import annotations
 
