@@ -56,6 +56,8 @@ def match_returns(entries: DataFrame) -> DataFrame:
     `entries` are those of ``stock_entries``, read twice. Both purchases and
     returns end at some bought unit. In the order of these ends, every stretch
     belongs to the next purchase and the next return, so rows are never paired.
+    Rows are read from the last end back, so that what follows a row is known
+    when it is reached, and a product with many entries takes no longer for each.
     """
     numbered = with_taken_units(entries)
     lost = F.col("units") - (F.col("upto") - F.col("before"))
@@ -68,12 +70,12 @@ def match_returns(entries: DataFrame) -> DataFrame:
         lost.alias("units"),
     )
     ends = numbered.where(~F.col("returned") | (F.col("upto") > F.col("before")))
-    by_end = Window.partitionBy(*PRODUCT).orderBy("upto")
-    onwards = by_end.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    by_end = Window.partitionBy(*PRODUCT).orderBy(F.col("upto").desc())
+    onwards = by_end.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     entry = F.struct("upto", "invoice", "at")
     stretches = ends.select(
         *PRODUCT,
-        (F.col("upto") - F.lag("upto", 1, 0).over(by_end)).alias("units"),
+        (F.col("upto") - F.lead("upto", 1, 0).over(by_end)).alias("units"),
         F.min(F.when(F.col("returned"), entry)).over(onwards).alias("back"),
         F.min(F.when(~F.col("returned"), entry)).over(onwards).alias("sale"),
     )

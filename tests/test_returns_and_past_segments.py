@@ -77,3 +77,10 @@ def test_lines_get_the_label_of_their_time(spark, small_dir):
         version = max(valid)[1] if valid else None
         assert (row["model_version"], row["ClusterLabel"]) == (version, labels.get((row["CustomerID"], version)))
     assert len({row["model_version"] for row in rows}) > 2
+
+
+def test_no_row_reads_the_rest_of_its_product(spark, small_dir):
+    """A frame that ends with its group is gone through anew for every row."""
+    plan = match_returns(stock_entries(invoice_lines(spark, small_dir)))._jdf.queryExecution().analyzed().toString()
+    assert "unboundedpreceding" in plan.lower()
+    assert "unboundedfollowing" not in plan.lower()
