@@ -74,3 +74,15 @@ def test_daily_merges_in_chunks_equal_one_merge(spark, small_dir, tmp_path):
     again = merge_daily_batches(spark, lines, str(tmp_path / "a"), days_per_merge=45)
     assert rows_of(again) == rows_of(chunked)
     assert rows_of(whole.select(*rfm.RFM_COLUMNS)) == rows_of(rfm.customer_rfm(lines))
+
+
+def test_seen_lines_lie_on_disk(spark, deliveries):
+    """The state is kept in RocksDB, and the session's own settings stay as they were."""
+    lines, months, root = deliveries
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    deliver(lines, months[:1], os.path.join(root, "in"))
+    streams.dedupe_stream(spark, os.path.join(root, "in") + "/*", os.path.join(root, "work"))
+    state = [file for _, _, files in os.walk(os.path.join(root, "work", "checkpoint", "state")) for file in files]
+    assert any(file.endswith(".zip") for file in state)
+    assert spark.conf.get(name, None) == before
