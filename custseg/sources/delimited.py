@@ -23,13 +23,15 @@ COMMON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 WRITE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file whose fields may hold line breaks is read by one task, so large tables go to many files.
+RECORDS_PER_FILE = 1_000_000
 # Stands for a quoted empty field while reading; never written.
 EMPTY_MARK = "\u0000empty\u0000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV with a header, replacing ``path`` by default."""
-    df.write.mode(mode).options(**COMMON, **WRITE).csv(path)
+    df.write.mode(mode).options(**COMMON, **WRITE, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:

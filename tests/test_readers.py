@@ -82,3 +82,12 @@ def test_snapshot_parquet_and_csv_agree(spark, small_dir):
     assert rows_of(line_jobs.snapshot_raw_lines_csv(spark, small_dir)) == rows_of(
         line_jobs.snapshot_raw_lines(spark, small_dir)
     )
+
+
+def test_large_tables_go_to_many_csv_files(spark, tmp_path, monkeypatch):
+    """One task reads a whole file, so no file grows with the table."""
+    monkeypatch.setattr(delimited, "RECORDS_PER_FILE", 10)
+    df = spark.range(35).selectExpr("id", "'a\nb' as text").coalesce(1)
+    delimited.write_csv(df, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert sorted(delimited.read_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == sorted(df.collect())
