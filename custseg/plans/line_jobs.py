@@ -6,15 +6,13 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custseg.operators import cleaning, returns, rfm
 from custseg.plans.sql_common import COMPLETE_LINES_SQL, PRICED_LINES_SQL, parsed_date_sql
 from custseg.schema import LINE_COLUMNS, LINE_SCHEMA
 from custseg.sources.delimited import read_csv, write_csv
 from custseg.sources.snapshots import snapshot_lines
-from custseg.sources.tables import invoice_lines, job_dir, materialise, path_exists, write_and_read
+from custseg.sources.tables import invoice_lines, job_dir, materialise, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -82,26 +80,18 @@ FROM priced"""
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw lines into a clean table and a quarantine with a reason.
 
-    Both tables are written from one pass; the quarantine is returned.
+    Each table is written by a pass of its own, as one pass for both would
+    sort all lines by table first. The quarantine is returned.
     """
     out = job_dir(spark, "quarantine_invalid_lines", data_dir)
-    checked = cleaning.with_quarantine_reason(invoice_lines(spark, data_dir))
-    table = checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
-    table.write.mode("overwrite").partitionBy("status").parquet(os.path.join(out, "checked"))
-    return _checked(spark, data_dir, "quarantined").select(*LINE_COLUMNS, "reason")
-
-
-def _checked(spark: SparkSession, data_dir: str, status: str) -> DataFrame:
-    path = os.path.join(job_dir(spark, "quarantine_invalid_lines", data_dir), "checked", f"status={status}")
-    if not path_exists(spark, path):
-        schema = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    checked = cleaning.with_quarantine_reason(invoice_lines(spark, data_dir)).select(*LINE_COLUMNS, "reason")
+    checked.where("reason is null").drop("reason").write.mode("overwrite").parquet(os.path.join(out, "clean"))
+    return write_and_read(checked.where("reason is not null"), os.path.join(out, "quarantined"))
 
 
 def clean_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean side written by ``quarantine_invalid_lines``."""
-    return _checked(spark, data_dir, "clean").select(*LINE_COLUMNS)
+    return spark.read.parquet(os.path.join(job_dir(spark, "quarantine_invalid_lines", data_dir), "clean"))
 
 
 QUARANTINE_INVALID_LINES_SQL = f"""

@@ -1,6 +1,7 @@
 """A ten-line invented export that exercises every cleaning and ranking rule."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,14 @@ def test_quarantine_and_clean_tables_split_every_line(spark, small_dir):
     assert quarantine.count() + clean.count() == total
     assert rfm.with_invoice_date(clean).where(F.col("NewInvoiceDate").isNull()).count() == 0
     assert cleaning.drop_incomplete(clean).count() == clean.count()
+
+
+def test_clean_and_quarantined_lines_have_their_own_tables(spark, small_dir):
+    from custseg.plans import line_jobs
+    from custseg.sources.tables import invoice_lines
+
+    bad = line_jobs.quarantine_invalid_lines(spark, small_dir)
+    clean = line_jobs.clean_lines_table(spark, small_dir)
+    folders = [{os.path.dirname(file) for file in table.inputFiles()} for table in (bad, clean)]
+    assert [[os.path.basename(folder) for folder in found] for found in folders] == [["quarantined"], ["clean"]]
+    assert bad.count() + clean.count() == invoice_lines(spark, small_dir).count()
